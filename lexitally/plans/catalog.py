@@ -15,11 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.operators import counts as C
+from lexitally.operators import duplicates as D
+from lexitally.operators import evaluation as E
+from lexitally.operators import profile as P
 from lexitally.operators import scoring as S
+from lexitally.operators.ranking import top_k_per_group
 from lexitally.operators.tokens import remove_stop_words, tokenize
 from lexitally.plans import jobs as J
-from lexitally.plans.model import fit
+from lexitally.plans.crossval import cross_validate
+from lexitally.plans.model import NaiveBayesModel, fit, validate_records
 from lexitally.plans.workspace import run_dir
+from lexitally.sources import feed as FD
+from lexitally.sources import records as R
 from lexitally.sources import tree
 
 
@@ -132,3 +139,215 @@ def train_and_classify(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "train_and_classify")
     preds = J.train_and_classify(listing(spark, folder), out, _root_of(spark, folder))
     return preds.select("doc_id", "actual", "predicted", "score")
+
+
+def corpus_compact(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "corpus_compact")
+    paths = J.compact_corpus(documents(spark, folder), out)
+    return J.read_corpus(spark, paths["train"]).unionByName(J.read_corpus(spark, paths["test"]))
+
+
+def train_model(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "train_model")
+    model = J.train_and_store(train_docs(spark, folder), out)
+    return J.model_summary(model)
+
+
+def classify_with_stored_model(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "classify_with_stored_model")
+    preds = J.classify(stored_model(spark, folder), test_docs(spark, folder))
+    stored = J.write_predictions(preds, f"{out}/predictions")
+    return stored.select("doc_id", "actual", "predicted", "score")
+
+
+def sequencefile_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return R.corpus_records(_spread(table(spark, folder, "packed_corpus"), "record_key"))
+
+
+def classify_packed_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    records = sequencefile_scan(spark, folder).withColumn("record", F.monotonically_increasing_id())
+    docs = records.select("doc_id", "record", F.col("label").alias("actual"), "text")
+    preds = J.classify(stored_model(spark, folder), docs, carry=("record", "actual"))
+    return preds.select("doc_id", "actual", "predicted", "score")
+
+
+def model_load_validate(spark: SparkSession, folder: str) -> DataFrame:
+    return validate_records(
+        R.read_records(spark, f"{folder}/model_doc_counts.parquet", "text"),
+        R.read_records(spark, f"{folder}/model_term_counts.parquet", "int"),
+        R.read_records(spark, f"{folder}/model_token_counts.parquet", "int"),
+    )
+
+
+def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "model_roundtrip")
+    fit(train_docs(spark, folder)).save(out)
+    return NaiveBayesModel.load(spark, out).term_counts
+
+
+def sequencefile_write(spark: SparkSession, folder: str, exclude_unstorable: bool = True) -> DataFrame:
+    """Writes the trained counts as records; classes a compound key cannot hold are left out.
+
+    With ``exclude_unstorable=False`` such a class fails the job before anything is written.
+    """
+    out = run_dir(spark, "sequencefile_write")
+    docs = train_docs(spark, folder)
+    if exclude_unstorable:
+        docs = docs.where(~(F.col("label").contains("@") | F.col("label").contains("/")))
+    model = fit(docs)
+    d, t, k = R.model_records(model.doc_counts, model.term_counts, model.token_totals)
+    R.write_records(d, f"{out}/doc_counts", "text")
+    R.write_records(t, f"{out}/term_counts", "int")
+    R.write_records(k, f"{out}/token_totals", "int")
+    return R.read_records(spark, f"{out}/term_counts", "int")
+
+
+def predictions_write(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "predictions_write")
+    preds = J.classify(trained_model(spark, folder), test_docs(spark, folder))
+    R.write_records(R.prediction_records(preds), f"{out}/predictions", "text")
+    return R.read_records(spark, f"{out}/predictions", "text")
+
+
+# ---- reports over predictions -----------------------------------------------------------------
+
+
+def _predictions(spark: SparkSession, folder: str) -> DataFrame:
+    return J.classify(trained_model(spark, folder), test_docs(spark, folder))
+
+
+def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return E.confusion_matrix(_predictions(spark, folder))
+
+
+def class_precision_recall(spark: SparkSession, folder: str) -> DataFrame:
+    return E.precision_recall(_predictions(spark, folder))
+
+
+def classification_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    model = trained_model(spark, folder)
+    return E.accuracy(J.classify(model, test_docs(spark, folder)), model.doc_counts)
+
+
+def clean_holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    docs = documents(spark, folder)
+    train = docs.where(F.col("split") == "train")
+    test = J.test_docs_with_actual(docs)
+    flagged = D.leaked_flags(test, train).select("doc_id", "leaked")
+    preds = J.classify(fit(train), test).join(flagged, "doc_id")
+    groups = preds.select(
+        "actual", "predicted", F.explode(F.array(F.when(F.col("leaked"), "leaked").otherwise("clean"), F.lit("all"))).alias("group")
+    )
+    labels = spark.createDataFrame([("leaked",), ("clean",), ("all",)], "group string")
+    acc = E.grouped_accuracy(groups, "group")
+    return labels.join(acc, "group", "left").select(
+        "group",
+        F.coalesce("n_test", F.lit(0)).cast("bigint").alias("n_test"),
+        F.coalesce("correct", F.lit(0)).cast("bigint").alias("correct"),
+        "accuracy",
+    )
+
+
+def score_margin(spark: SparkSession, folder: str) -> DataFrame:
+    return S.score_margin(class_scores(spark, folder))
+
+
+def explain_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    model = trained_model(spark, folder).materialize()
+    test = test_docs(spark, folder)
+    return S.explain_prediction(model, test, S.class_scores(model, test))
+
+
+def laplace_classify(spark: SparkSession, folder: str) -> DataFrame:
+    model = trained_model(spark, folder).materialize()
+    v = C.vocabulary(model.term_counts).count()
+    test = test_docs(spark, folder)
+    ids = ["doc_id", "actual"]
+    scores = S.class_scores(model, test.select("doc_id", "actual", "text"), ids, laplace_vocabulary=v)
+    return S.predict(scores, ids).select("doc_id", "actual", "predicted", "score")
+
+
+def cross_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return cross_validate(train_docs(spark, folder))
+
+
+# ---- corpus reports ---------------------------------------------------------------------------
+
+
+def train_test_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    docs = documents(spark, folder)
+    return D.train_test_overlap(docs.where(F.col("split") == "test"), docs.where(F.col("split") == "train"))
+
+
+def duplicate_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    return D.duplicate_bodies(train_docs(spark, folder))
+
+
+def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return P.corpus_profile(documents(spark, folder))
+
+
+def corpus_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the quarantine list beside a freshly packed corpus and returns it."""
+    out = run_dir(spark, "corpus_quarantine")
+    found = tree.quarantine(listing(spark, folder), _root_of(spark, folder))
+    J.compact_corpus(documents(spark, folder), f"{out}/corpus")
+    found.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def top_terms_per_class(spark: SparkSession, folder: str) -> DataFrame:
+    counts = C.class_term_counts(train_docs(spark, folder))
+    totals = C.class_token_totals(counts)
+    top = top_k_per_group(counts, ["label"], [F.col("n").desc(), F.col("term")], 20, ["term"])
+    return top.join(F.broadcast(totals), "label").select(
+        "label", F.col("rank").cast("int").alias("rank"), "term", "n", (F.col("n") / F.col("n_tokens")).alias("share")
+    )
+
+
+def oov_rate(spark: SparkSession, folder: str) -> DataFrame:
+    vocab = C.vocabulary(C.class_term_counts(train_docs(spark, folder)))
+    return P.oov_rate(test_docs(spark, folder), vocab)
+
+
+def model_diff(spark: SparkSession, folder: str) -> DataFrame:
+    stored = stored_model(spark, folder).term_counts.withColumnRenamed("n", "stored_n")
+    fresh = C.class_term_counts(train_docs(spark, folder)).withColumnRenamed("n", "fresh_n")
+    status = (
+        F.when(F.col("stored_n").isNull(), "added")
+        .when(F.col("fresh_n").isNull(), "removed")
+        .when(F.col("stored_n") != F.col("fresh_n"), "changed")
+        .otherwise("same")
+    )
+    return stored.join(fresh, ["label", "term"], "full").select("label", "term", "stored_n", "fresh_n", status.alias("status"))
+
+
+# ---- the feed -----------------------------------------------------------------------------------
+
+
+def feed(spark: SparkSession, folder: str) -> DataFrame:
+    return _spread(table(spark, folder, "doc_feed"), "doc_id")
+
+
+def feed_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return FD.current_versions(feed(spark, folder))
+
+
+def stored_model_feed_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    docs = FD.labelled(FD.current_versions(feed(spark, folder))).select(
+        F.col("doc_id").cast("string").alias("doc_id"), F.col("label").alias("actual"), "text"
+    )
+    preds = J.classify(stored_model(spark, folder), docs, carry=("actual",))
+    return (
+        E.grouped_accuracy(preds, "actual")
+        .select(F.col("actual").alias("label"), F.col("n_test").alias("docs"), "correct", "accuracy")
+    )
+
+
+def train_tree_feed_classify(spark: SparkSession, folder: str) -> DataFrame:
+    current = FD.current_versions(feed(spark, folder))
+    tree_train = train_docs(spark, folder).select("label", "text")
+    feed_train = FD.labelled(current).select("label", "text")
+    model = fit(tree_train.unionByName(feed_train))
+    targets = FD.unlabelled(current).select("doc_id", "text")
+    return S.predict(S.class_scores(model, targets), ["doc_id"]).select("doc_id", "predicted", "score")
