@@ -99,8 +99,8 @@ def class_scores(
     )
 
 
-def _rank_key(score: Column = F.col("score")) -> Column:
-    return F.round(score, 6)
+def _rank_key() -> Column:
+    return F.round(F.col("score"), 6)
 
 
 def predict(scores: DataFrame, ids=("doc_id",)) -> DataFrame:

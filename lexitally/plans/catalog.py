@@ -20,7 +20,7 @@ from lexitally.operators import evaluation as E
 from lexitally.operators import profile as P
 from lexitally.operators import scoring as S
 from lexitally.operators.ranking import top_k_per_group
-from lexitally.operators.tokens import remove_stop_words, tokenize
+from lexitally.operators import tokens as TK
 from lexitally.plans import jobs as J
 from lexitally.plans.crossval import cross_validate
 from lexitally.plans.model import NaiveBayesModel, fit, validate_records
@@ -79,11 +79,11 @@ def stored_model(spark: SparkSession, folder: str):
 
 
 def tokenize_query(spark: SparkSession, folder: str) -> DataFrame:
-    return tokenize(documents(spark, folder))
+    return TK.tokenize(documents(spark, folder))
 
 
 def remove_stop_words_query(spark: SparkSession, folder: str) -> DataFrame:
-    return remove_stop_words(tokenize(documents(spark, folder)))
+    return TK.remove_stop_words(TK.tokenize(documents(spark, folder)))
 
 
 def class_list(spark: SparkSession, folder: str) -> DataFrame:
