@@ -88,7 +88,7 @@ def _decoded_uri(uri: str) -> str:
 
 
 def infer_root(listing: DataFrame) -> str:
-    """The tree root: the longest common directory of all paths, above any split directory.
+    """The tree root: the longest common directory of all paths, cut before a split directory.
 
     The lexicographically smallest and largest paths share exactly the prefix common to all
     paths, so a single two-value aggregate finds it.
@@ -105,10 +105,12 @@ def infer_root(listing: DataFrame) -> str:
     prefix = lo[:n]
     if lo == hi:
         prefix = lo
-    root = prefix[: prefix.rfind("/")] if "/" in prefix else ""
-    while root.rsplit("/", 1)[-1] in SPLITS:
-        root = root.rsplit("/", 1)[0]
-    return root
+    common = prefix[: prefix.rfind("/")] if "/" in prefix else ""
+    segments = common.split("/")
+    for i in range(len(segments) - 1, 0, -1):
+        if segments[i] in SPLITS:
+            return "/".join(segments[:i])
+    return common
 
 
 def _parts(path: Column, root: str) -> tuple[Column, Column]:
