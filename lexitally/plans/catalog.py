@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from lexitally.operators import counts as C
 from lexitally.operators import duplicates as D
 from lexitally.operators import evaluation as E
+from lexitally.operators import neardup as ND
 from lexitally.operators import profile as P
+from lexitally.operators import sketches as SK
 from lexitally.operators import scoring as S
 from lexitally.operators.ranking import top_k_per_group
 from lexitally.operators import tokens as TK
@@ -351,3 +353,22 @@ def train_tree_feed_classify(spark: SparkSession, folder: str) -> DataFrame:
     model = fit(tree_train.unionByName(feed_train))
     targets = FD.unlabelled(current).select("doc_id", "text")
     return S.predict(S.class_scores(model, targets), ["doc_id"]).select("doc_id", "predicted", "score")
+
+
+# ---- approximate statistics and near duplicates ------------------------------------------------
+
+
+def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
+    return SK.approx_vocabulary_size(train_docs(spark, folder))
+
+
+def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return SK.approx_top_terms(train_docs(spark, folder))
+
+
+def approx_doc_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return SK.approx_length_quantiles(documents(spark, folder))
+
+
+def near_duplicate_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return ND.near_duplicate_pairs(documents(spark, folder))
