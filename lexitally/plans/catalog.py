@@ -24,6 +24,7 @@ from lexitally.operators import scoring as S
 from lexitally.operators.ranking import top_k_per_group
 from lexitally.operators import tokens as TK
 from lexitally.plans import jobs as J
+from lexitally.plans import maintenance as M
 from lexitally.plans.crossval import cross_validate
 from lexitally.plans.model import NaiveBayesModel, fit, validate_records
 from lexitally.plans.workspace import run_dir
@@ -372,3 +373,32 @@ def approx_doc_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return ND.near_duplicate_pairs(documents(spark, folder))
+
+
+# ---- maintenance ---------------------------------------------------------------------------------
+
+
+def corpus_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merges the training tree into the packed corpus and writes the result as new records."""
+    out = run_dir(spark, "corpus_upsert")
+    merged = M.upsert_corpus(table(spark, folder, "packed_corpus"), train_docs(spark, folder))
+    merged.write.mode("overwrite").parquet(f"{out}/merged")
+    stored = spark.read.parquet(f"{out}/merged")
+    records = stored.select(F.concat_ws("@", "label", "file_name").alias("record_key"), F.col("content").alias("body"))
+    R.write_records(records, f"{out}/packed_corpus", "corpus")
+    return stored
+
+
+def model_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Adds the training tree's counts to the stored model and stores the sum as a new version."""
+    out = run_dir(spark, "model_incremental_update")
+    updated = stored_model(spark, folder).add(fit(train_docs(spark, folder)))
+    M.save_version(updated, out)
+    return M.combined_counts(M.load_current(spark, out))
+
+
+def self_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Self-training on the unlabelled feed, starting from the training tree."""
+    current = FD.current_versions(feed(spark, folder))
+    pool = FD.unlabelled(current).select("doc_id", "text")
+    return M.self_train(train_docs(spark, folder).select("label", "text"), pool)
