@@ -31,6 +31,9 @@ from lexitally.plans.workspace import run_dir
 from lexitally.sources import feed as FD
 from lexitally.sources import records as R
 from lexitally.sources import tree
+from lexitally.streaming import feed as SF
+from lexitally.streaming import tree as ST
+from lexitally.streaming.log import run_to_end, stream_files
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -402,3 +405,66 @@ def self_training(spark: SparkSession, folder: str) -> DataFrame:
     current = FD.current_versions(feed(spark, folder))
     pool = FD.unlabelled(current).select("doc_id", "text")
     return M.self_train(train_docs(spark, folder).select("label", "text"), pool)
+
+
+# ---- streams -------------------------------------------------------------------------------------
+
+LISTING_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
+
+
+def _stream_feed(spark: SparkSession, folder: str, job, name: str):
+    out = run_dir(spark, name)
+    source = stream_files(spark, folder, FD.FEED_SCHEMA, glob="doc_feed.parquet")
+    sink = job(f"{out}/log")
+    run_to_end(source, sink, f"{out}/checkpoint")
+    return sink
+
+
+def ingest_tree_stream(spark: SparkSession, folder: str) -> DataFrame:
+    root = _root_of(spark, folder)
+    out = run_dir(spark, "ingest_tree_stream")
+    sink = ST.IngestTree(root, f"{out}/packed")
+    run_to_end(stream_files(spark, folder, LISTING_SCHEMA, glob="corpus_files.parquet"), sink, f"{out}/checkpoint")
+    return sink.result(spark)
+
+
+def classify_files_stream(spark: SparkSession, folder: str) -> DataFrame:
+    root = _root_of(spark, folder)
+    out = run_dir(spark, "classify_files_stream")
+    sink = ST.ClassifyFiles(root, stored_model(spark, folder), f"{out}/predictions")
+    run_to_end(stream_files(spark, folder, LISTING_SCHEMA, glob="corpus_files.parquet"), sink, f"{out}/checkpoint")
+    return sink.result(spark)
+
+
+def tree_class_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
+    root = _root_of(spark, folder)
+    out = run_dir(spark, "tree_class_volume_daily")
+    sink = ST.DailyVolume(root, f"{out}/volume")
+    run_to_end(stream_files(spark, folder, LISTING_SCHEMA, glob="corpus_files.parquet"), sink, f"{out}/checkpoint")
+    return sink.result(spark)
+
+
+def vocabulary_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    root = _root_of(spark, folder)
+    out = run_dir(spark, "vocabulary_by_day")
+    sink = ST.VocabularyByDay(root, f"{out}/vocabulary")
+    run_to_end(stream_files(spark, folder, LISTING_SCHEMA, glob="corpus_files.parquet"), sink, f"{out}/checkpoint")
+    return sink.result(spark)
+
+
+def feed_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_feed(spark, folder, SF.ArrivalLag, "feed_arrival_lag").result(spark)
+
+
+def classify_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    model = stored_model(spark, folder)
+    return _stream_feed(spark, folder, lambda out: SF.ClassifyFeed(model, out), "classify_feed_stream").result(spark)
+
+
+def feed_predictions_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    model = stored_model(spark, folder)
+    return _stream_feed(spark, folder, lambda out: SF.ClassifyFeed(model, out), "feed_predictions_hourly").hourly(spark)
+
+
+def train_from_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_feed(spark, folder, SF.TrainFromFeed, "train_from_feed_stream").result(spark)
