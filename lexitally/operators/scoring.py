@@ -23,7 +23,7 @@ from lexitally.functions.text import Tokenizer
 from lexitally.plans.model import NaiveBayesModel
 
 BASE_SALTS = 64
-BROADCAST_ROW_LIMIT = 100_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def small_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -31,6 +31,16 @@ def small_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
     return F.broadcast(df) if df.count() <= limit else df
 
 
+def lookup_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The model side of a join with document rows.
+
+    Broadcast when its counted size is at most ``limit`` rows. Otherwise it is marked as the
+    build side of a shuffled hash join, so the planner never broadcasts the document rows,
+    whose size it cannot estimate well after tokens are exploded.
+    """
+    return F.broadcast(df) if df.count() <= limit else df.hint("shuffle_hash")
+
+
 def _salt_key(cols) -> Column:
     return F.concat(F.lit("#"), F.pmod(F.xxhash64(*cols), F.lit(BASE_SALTS)).cast("string"))
 
@@ -91,7 +101,7 @@ def class_scores(
     """ids, label, score for every document and every class of the model."""
     ids = list(ids)
     rows = doc_token_rows(docs, ids, model.tokenizer)
-    lookup = score_lookup(model, laplace_vocabulary)
+    lookup = lookup_side(score_lookup(model, laplace_vocabulary))
     return (
         rows.join(lookup, "key")
         .groupBy(*ids, "label")
@@ -150,8 +160,8 @@ def token_likelihoods(model: NaiveBayesModel, docs: DataFrame, ids=("doc_id",))
         "salt", _salt_key([F.col(c) for c in ids] + [F.col("term")])
     )
     classes = _salted_classes(model.class_table(), "label", "log_tokens").withColumnRenamed("key", "salt")
-    dense = rows.join(classes, "salt").select(*ids, "label", "term", "tf", "log_tokens")
-    counts = model.term_counts.select("label", "term", "n")
+    dense = rows.join(lookup_side(classes), "salt").select(*ids, "label", "term", "tf", "log_tokens")
+    counts = lookup_side(model.term_counts.select("label", "term", "n"))
     return dense.join(counts, ["label", "term"], "left").select(
         *ids,
         "label",
@@ -170,7 +180,7 @@ def explain_prediction(model: NaiveBayesModel, docs: DataFrame, scores: DataFram
     pairs = top_two(scores).where(F.col("runner_up").isNotNull()).select("doc_id", "predicted", "runner_up")
     rows = doc_term_frequencies(docs, ["doc_id"], model.tokenizer)
     classes = small_broadcast(model.class_table().select("label", "log_tokens"))
-    counts = model.term_counts.select("label", "term", "n")
+    counts = lookup_side(model.term_counts.select("label", "term", "n"))
     p = counts.select(F.col("label").alias("predicted"), "term", F.col("n").alias("n_p"))
     r = counts.select(F.col("label").alias("runner_up"), "term", F.col("n").alias("n_r"))
     cp = classes.select(F.col("label").alias("predicted"), F.col("log_tokens").alias("lt_p"))

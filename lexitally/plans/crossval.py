@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import Tokenizer
-from lexitally.operators.scoring import BASE_SALTS, doc_token_rows, predict
+from lexitally.operators.scoring import BASE_SALTS, doc_token_rows, lookup_side, predict
 
 
 def fold_of_name(file_name, folds: int = 5):
@@ -61,7 +61,7 @@ def cross_validate(train_docs: DataFrame, folds: int = 5, tokenizer: Tokenizer =
     terms = terms.join(classes.select("fold", "label"), ["fold", "label"], "left_semi").select(
         "fold", F.col("term").alias("key"), "label", F.lit(0.0).alias("a"), F.log10("n").alias("b")
     )
-    lookup = base.unionByName(terms)
+    lookup = lookup_side(base.unionByName(terms).checkpoint(eager=True))
 
     ids = ["fold", "doc_id", "actual"]
     rows = doc_token_rows(docs.withColumnRenamed("label", "actual"), ids, tokenizer)

@@ -48,7 +48,7 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
 def train_and_store(train_docs: DataFrame, out: str, tokenizer: Tokenizer = Tokenizer()) -> NaiveBayesModel:
     """Trains on ``train_docs``, writes the three count tables and returns the stored model."""
     model = fit(train_docs, tokenizer)
-    model.save(out)
+    model.save(out, totals_from_terms=True)
     return NaiveBayesModel.load(train_docs.sparkSession, out)
 
 

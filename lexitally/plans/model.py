@@ -58,12 +58,20 @@ class NaiveBayesModel:
             token_totals=self.token_totals.checkpoint(eager=True),
         )
 
-    def save(self, path: str) -> None:
-        """Writes the three tables and the tokeniser settings, replacing earlier output."""
-        self.doc_counts.select("label", "n_docs").write.mode("overwrite").parquet(f"{path}/doc_counts")
-        self.term_counts.select("label", "term", "n").write.mode("overwrite").parquet(f"{path}/term_counts")
-        self.token_totals.select("label", "n_tokens").write.mode("overwrite").parquet(f"{path}/token_totals")
+    def save(self, path: str, totals_from_terms: bool = False) -> None:
+        """Writes the three tables and the tokeniser settings, replacing earlier output.
+
+        With ``totals_from_terms`` the token totals are summed from the term counts just
+        written, instead of being computed again from the documents.
+        """
         spark = self.doc_counts.sparkSession
+        self.term_counts.select("label", "term", "n").write.mode("overwrite").parquet(f"{path}/term_counts")
+        totals = self.token_totals
+        if totals_from_terms:
+            stored = spark.read.schema(TERM_COUNTS_SCHEMA).parquet(f"{path}/term_counts")
+            totals = C.class_token_totals(stored)
+        totals.select("label", "n_tokens").write.mode("overwrite").parquet(f"{path}/token_totals")
+        self.doc_counts.select("label", "n_docs").write.mode("overwrite").parquet(f"{path}/doc_counts")
         settings = json.dumps({"pattern": self.tokenizer.pattern, "stop_words": list(self.tokenizer.stop_words)})
         spark.createDataFrame([(settings,)], "value string").coalesce(1).write.mode("overwrite").text(
             f"{path}/tokenizer"
