@@ -69,7 +69,7 @@ def test_docs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trained_model(spark: SparkSession, folder: str):
-    return fit(train_docs(spark, folder))
+    return fit(train_docs(spark, folder), materialize=True)
 
 
 def stored_model(spark: SparkSession, folder: str):
@@ -117,12 +117,12 @@ def class_priors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def term_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
-    model = trained_model(spark, folder).materialize()
+    model = trained_model(spark, folder)
     return S.term_likelihoods(model.term_counts, model.token_totals)
 
 
 def token_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
-    model = trained_model(spark, folder).materialize()
+    model = trained_model(spark, folder)
     return S.token_likelihoods(model, test_docs(spark, folder))
 
 
@@ -240,7 +240,7 @@ def clean_holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     train = docs.where(F.col("split") == "train")
     test = J.test_docs_with_actual(docs)
     flagged = D.leaked_flags(test, train).select("doc_id", "leaked")
-    preds = J.classify(fit(train), test).join(flagged, "doc_id")
+    preds = J.classify(fit(train, materialize=True), test).join(flagged, "doc_id")
     groups = preds.select(
         "actual", "predicted", F.explode(F.array(F.when(F.col("leaked"), "leaked").otherwise("clean"), F.lit("all"))).alias("group")
     )
@@ -259,13 +259,13 @@ def score_margin(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explain_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    model = trained_model(spark, folder).materialize()
+    model = trained_model(spark, folder)
     test = test_docs(spark, folder)
     return S.explain_prediction(model, test, S.class_scores(model, test))
 
 
 def laplace_classify(spark: SparkSession, folder: str) -> DataFrame:
-    model = trained_model(spark, folder).materialize()
+    model = trained_model(spark, folder)
     v = C.vocabulary(model.term_counts).count()
     test = test_docs(spark, folder)
     ids = ["doc_id", "actual"]
@@ -354,7 +354,7 @@ def train_tree_feed_classify(spark: SparkSession, folder: str) -> DataFrame:
     current = FD.current_versions(feed(spark, folder))
     tree_train = train_docs(spark, folder).select("label", "text")
     feed_train = FD.labelled(current).select("label", "text")
-    model = fit(tree_train.unionByName(feed_train))
+    model = fit(tree_train.unionByName(feed_train), materialize=True)
     targets = FD.unlabelled(current).select("doc_id", "text")
     return S.predict(S.class_scores(model, targets), ["doc_id"]).select("doc_id", "predicted", "score")
 

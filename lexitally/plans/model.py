@@ -112,14 +112,25 @@ class NaiveBayesModel:
         )
 
 
-def fit(train_docs: DataFrame, tokenizer: Tokenizer = Tokenizer(), check_nonempty: bool = True) -> NaiveBayesModel:
-    """Counts a model from labelled documents (columns label and text); null labels are skipped."""
+def fit(
+    train_docs: DataFrame, tokenizer: Tokenizer = Tokenizer(), check_nonempty: bool = True, materialize: bool = False
+) -> NaiveBayesModel:
+    """Counts a model from labelled documents (columns label and text); null labels are skipped.
+
+    With ``materialize`` the counts are checkpointed once, the token totals being summed from
+    the checkpointed term counts, so later jobs never tokenise the training documents again.
+    """
     labelled = train_docs.where(F.col("label").isNotNull())
     if check_nonempty and labelled.select("label").isEmpty():
         raise ValueError("no labelled training documents")
     doc_counts = C.class_doc_counts(labelled)
     term_counts = C.class_term_counts(labelled, tokenizer)
-    token_totals = C.class_token_totals(term_counts)
+    if materialize:
+        doc_counts = doc_counts.checkpoint(eager=True)
+        term_counts = term_counts.checkpoint(eager=True)
+        token_totals = C.class_token_totals(term_counts).checkpoint(eager=True)
+    else:
+        token_totals = C.class_token_totals(term_counts)
     return NaiveBayesModel(doc_counts, term_counts, token_totals, tokenizer)
 
 
