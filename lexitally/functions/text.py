@@ -11,8 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A token is a maximal run of ASCII letters and the slash. The classic pattern was written
-# "[/sa-zA-Z]+"; the extra "s" is redundant inside the class, so this is the same language.
+# A token is a maximal run of ASCII letters and the slash.
 TOKEN_PATTERN = "[/a-zA-Z]+"
 
 # The fixed, case-sensitive stop words dropped in training and scoring alike.

@@ -1,6 +1,6 @@
 """End-to-end jobs over explicit inputs and output folders.
 
-Each job mirrors one step of the classic pipeline: pack a tree into stored corpora, train and
+Each job is one step of the pipeline: pack a tree into stored corpora, train and
 store a model, classify with a trained or stored model, and store predictions. Inputs are
 DataFrames; outputs are written with overwrite semantics and read back, so later steps start
 from stored tables rather than from a long lineage.
@@ -71,7 +71,7 @@ def test_docs_with_actual(docs: DataFrame) -> DataFrame:
 
 
 def train_and_classify(listing: DataFrame, out: str, root: str | None = None) -> DataFrame:
-    """The whole classic program: pack both trees, train, store the model, classify the test tree."""
+    """The whole pipeline: pack both trees, train, store the model, classify the test tree."""
     spark = listing.sparkSession
     docs = tree.documents(listing, root)
     paths = compact_corpus(docs, f"{out}/corpus")

@@ -1,4 +1,4 @@
-"""Key/value record tables in the classic compound-key layout.
+"""Key/value record tables in a compound-key layout.
 
 Records are ``(record_key, value)`` pairs. A corpus record's key is ``<class>@<file name>``; a
 term-count key is ``<class>@<term>``; document and token counts are keyed by the class alone;
