@@ -41,10 +41,17 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partitions a table stored as few large row groups so that tokenising runs in parallel."""
+    """Spreads a table whose scan has fewer tasks than the cluster has cores.
+
+    A table stored as one large row group is read by a single task; hashing it over the cores
+    lets tokenising run in parallel. A table already split into enough scan tasks is left
+    alone, so large inputs are never shuffled just to be read.
+    """
     spark = df.sparkSession
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return df.repartition(n, key)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores), key)
 
 
 def listing(spark: SparkSession, folder: str) -> DataFrame:

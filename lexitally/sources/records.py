@@ -135,11 +135,17 @@ def model_records(doc_counts: DataFrame, term_counts: DataFrame, token_totals: D
     return docs, terms, tokens
 
 
+def decimal_text(x: Column) -> Column:
+    """A double as plain decimal text (never scientific notation), trailing zeros removed."""
+    fixed = x.cast("decimal(38,17)").cast("string")
+    return F.regexp_replace(F.regexp_replace(fixed, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+
+
 def prediction_records(predictions: DataFrame) -> DataFrame:
     """Predictions as records: ``<actual>@<file name>`` to ``<predicted>/<score>``."""
     return predictions.select(
         F.concat_ws("@", "actual", "file_name").alias("record_key"),
-        F.concat_ws("/", "predicted", F.col("score").cast("string")).alias("value"),
+        F.concat_ws("/", "predicted", decimal_text(F.col("score"))).alias("value"),
     )
 
 

@@ -138,3 +138,11 @@ def test_prediction_records_round_trip(spark):
     )
     back = R.parse_prediction_records(R.prediction_records(preds)).collect()[0]
     assert (back.actual, back.file_name, back.predicted, back.score) == ("fruit", "13.txt", "tool", -1.806179973983887)
+
+
+def test_scores_print_as_plain_decimals(spark):
+    vals = [-1.806179973983887, -12345678.901234, 0.0, -390.5416795056311, -1023502.5873]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    texts = [r.t for r in df.select(R.decimal_text(F.col("x")).alias("t")).collect()]
+    assert texts == ["-1.806179973983887", "-12345678.901234", "0", "-390.5416795056311", "-1023502.5873"]
+    assert [float(t) for t in texts] == vals
