@@ -58,4 +58,19 @@ scores AS (
 predictions AS (
     SELECT doc_id, actual, label AS predicted, score FROM scores
     QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY round(score, 6) DESC, label) = 1
+),
+stored_doc_counts AS (SELECT record_key AS label, CAST(trim(value) AS BIGINT) AS n_docs FROM model_doc_counts),
+stored_token_totals AS (SELECT record_key AS label, value::BIGINT AS n_tokens FROM model_token_counts),
+stored_term_counts AS (
+    SELECT regexp_extract(record_key, '^(.*)@[^@]*$', 1) AS label,
+           regexp_extract(record_key, '@([^@]*)$', 1) AS term, value::BIGINT AS n
+    FROM model_term_counts
+),
+stored_classes AS (
+    SELECT d.label, d.n_docs::DOUBLE / sum(d.n_docs) OVER () AS prior, t.n_tokens
+    FROM stored_doc_counts d JOIN stored_token_totals t USING (label)
+),
+current_feed AS (
+    SELECT * FROM doc_feed
+    QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY received_at DESC, text ASC NULLS FIRST) = 1
 )
