@@ -475,3 +475,8 @@ def feed_predictions_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_from_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _stream_feed(spark, folder, SF.TrainFromFeed, "train_from_feed_stream").result(spark)
+
+
+def label_from_path(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable listing entry with its identity and label taken from the path."""
+    return documents(spark, folder).select("split", "doc_id", "label", "file_name", "content")
