@@ -37,6 +37,7 @@ from lexitally.streaming.log import run_to_end, stream_files
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A named table of the folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -55,6 +56,7 @@ def _spread(df: DataFrame, key: str) -> DataFrame:
 
 
 def listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The document tree listing, spread over the cores when stored as few row groups."""
     return _spread(table(spark, folder, "corpus_files"), "path")
 
 
@@ -64,22 +66,27 @@ def _root_of(spark: SparkSession, folder: str) -> str:
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable documents of both splits (see :func:`lexitally.sources.tree.documents`)."""
     return tree.documents(listing(spark, folder), _root_of(spark, folder))
 
 
 def train_docs(spark: SparkSession, folder: str) -> DataFrame:
+    """Training documents of the tree."""
     return documents(spark, folder).where(F.col("split") == "train")
 
 
 def test_docs(spark: SparkSession, folder: str) -> DataFrame:
+    """Test documents with their directory class as ``actual``."""
     return J.test_docs_with_actual(documents(spark, folder))
 
 
 def trained_model(spark: SparkSession, folder: str):
+    """A model trained on the training tree, its counts checkpointed once."""
     return fit(train_docs(spark, folder), materialize=True)
 
 
 def stored_model(spark: SparkSession, folder: str):
+    """The model stored earlier as three key/value tables."""
     return J.stored_model(
         spark,
         f"{folder}/model_doc_counts.parquet",
@@ -92,53 +99,65 @@ def stored_model(spark: SparkSession, folder: str):
 
 
 def tokenize_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw tokens of every document, in order: split, doc_id, pos, term."""
     return TK.tokenize(documents(spark, folder))
 
 
 def remove_stop_words_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept tokens with their raw positions: split, doc_id, pos, term."""
     return TK.remove_stop_words(TK.tokenize(documents(spark, folder)))
 
 
 def class_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes with at least one training document."""
     return C.class_list(train_docs(spark, folder))
 
 
 def class_doc_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Training documents per class."""
     return C.class_doc_counts(train_docs(spark, folder))
 
 
 def class_term_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each kept term per class in training."""
     return C.class_term_counts(train_docs(spark, folder))
 
 
 def class_token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept tokens per class in training."""
     return C.class_token_totals(C.class_term_counts(train_docs(spark, folder)))
 
 
 def vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct training terms over all classes."""
     return C.vocabulary(C.class_term_counts(train_docs(spark, folder)))
 
 
 def class_priors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each class's share of training documents."""
     return C.class_priors(C.class_doc_counts(train_docs(spark, folder)))
 
 
 def term_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """n / T(c) for every seen (class, term)."""
     model = trained_model(spark, folder)
     return S.term_likelihoods(model.term_counts, model.token_totals)
 
 
 def token_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Per test document, distinct term and class: tf, seen and the log likelihood used in scoring."""
     model = trained_model(spark, folder)
     return S.token_likelihoods(model, test_docs(spark, folder))
 
 
 def class_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score of every test document against every class."""
     model = trained_model(spark, folder)
     return S.class_scores(model, test_docs(spark, folder))
 
 
 def predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Best class and score of every test document."""
     model = trained_model(spark, folder)
     return J.classify(model, test_docs(spark, folder), carry=("actual",)).select(
         "doc_id", "actual", "predicted", "score"
@@ -149,24 +168,28 @@ def predict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_and_classify(spark: SparkSession, folder: str) -> DataFrame:
+    """Packs both trees, trains and stores the model, classifies and stores the test predictions."""
     out = run_dir(spark, "train_and_classify")
     preds = J.train_and_classify(listing(spark, folder), out, _root_of(spark, folder))
     return preds.select("doc_id", "actual", "predicted", "score")
 
 
 def corpus_compact(spark: SparkSession, folder: str) -> DataFrame:
+    """Packs the training and test trees into two stored corpora and returns both."""
     out = run_dir(spark, "corpus_compact")
     paths = J.compact_corpus(documents(spark, folder), out)
     return J.read_corpus(spark, paths["train"]).unionByName(J.read_corpus(spark, paths["test"]))
 
 
 def train_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Trains and stores the three count tables; returns documents, tokens and terms per class."""
     out = run_dir(spark, "train_model")
     model = J.train_and_store(train_docs(spark, folder), out)
     return J.model_summary(model)
 
 
 def classify_with_stored_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Classifies the test tree with the stored model and stores the predictions."""
     out = run_dir(spark, "classify_with_stored_model")
     preds = J.classify(stored_model(spark, folder), test_docs(spark, folder))
     stored = J.write_predictions(preds, f"{out}/predictions")
@@ -174,10 +197,12 @@ def classify_with_stored_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sequencefile_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Packed key/value corpus records as typed documents."""
     return R.corpus_records(_spread(table(spark, folder, "packed_corpus"), "record_key"))
 
 
 def classify_packed_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Classifies every packed record (repeats included) with the stored model."""
     records = sequencefile_scan(spark, folder).withColumn("record", F.monotonically_increasing_id())
     docs = records.select("doc_id", "record", F.col("label").alias("actual"), "text")
     preds = J.classify(stored_model(spark, folder), docs, carry=("record", "actual"))
@@ -185,6 +210,7 @@ def classify_packed_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_load_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per class of the stored model: parsed counts and whether its tables agree."""
     return validate_records(
         R.read_records(spark, f"{folder}/model_doc_counts.parquet", "text"),
         R.read_records(spark, f"{folder}/model_term_counts.parquet", "int"),
@@ -193,6 +219,7 @@ def model_load_validate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores a trained model and returns its term counts read back with explicit schemas."""
     out = run_dir(spark, "model_roundtrip")
     fit(train_docs(spark, folder)).save(out)
     return NaiveBayesModel.load(spark, out).term_counts
@@ -216,6 +243,7 @@ def sequencefile_write(spark: SparkSession, folder: str, exclude_unstorable: boo
 
 
 def predictions_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the predictions as key/value records and returns them read back."""
     out = run_dir(spark, "predictions_write")
     preds = J.classify(trained_model(spark, folder), test_docs(spark, folder))
     R.write_records(R.prediction_records(preds), f"{out}/predictions", "text")
@@ -230,19 +258,23 @@ def _predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Test documents per (actual, predicted) class."""
     return E.confusion_matrix(_predictions(spark, folder))
 
 
 def class_precision_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-class precision, recall and F1 on the test tree."""
     return E.precision_recall(_predictions(spark, folder))
 
 
 def classification_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy on the test tree beside the majority-class baseline."""
     model = trained_model(spark, folder)
     return E.accuracy(J.classify(model, test_docs(spark, folder)), model.doc_counts)
 
 
 def clean_holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy for test documents copied from training, the others, and all."""
     docs = documents(spark, folder)
     train = docs.where(F.col("split") == "train")
     test = J.test_docs_with_actual(docs)
@@ -262,16 +294,19 @@ def clean_holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap between each test document's best and second-best class."""
     return S.score_margin(class_scores(spark, folder))
 
 
 def explain_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """The five terms that most favour each prediction over the runner-up."""
     model = trained_model(spark, folder)
     test = test_docs(spark, folder)
     return S.explain_prediction(model, test, S.class_scores(model, test))
 
 
 def laplace_classify(spark: SparkSession, folder: str) -> DataFrame:
+    """Test predictions with add-one smoothing, for comparison."""
     model = trained_model(spark, folder)
     v = C.vocabulary(model.term_counts).count()
     test = test_docs(spark, folder)
@@ -281,6 +316,7 @@ def laplace_classify(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-fold accuracy on the training tree, folds taken from file names."""
     return cross_validate(train_docs(spark, folder))
 
 
@@ -288,15 +324,18 @@ def cross_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_test_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of test and training documents with identical bytes."""
     docs = documents(spark, folder)
     return D.train_test_overlap(docs.where(F.col("split") == "test"), docs.where(F.col("split") == "train"))
 
 
 def duplicate_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of training documents with identical bytes and whether their classes disagree."""
     return D.duplicate_bodies(train_docs(spark, folder))
 
 
 def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, bytes, empty and undecodable files, token-free files and tokens per split and class."""
     return P.corpus_profile(documents(spark, folder))
 
 
@@ -310,6 +349,7 @@ def corpus_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_terms_per_class(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most frequent terms of each class."""
     counts = C.class_term_counts(train_docs(spark, folder))
     totals = C.class_token_totals(counts)
     top = top_k_per_group(counts, ["label"], [F.col("n").desc(), F.col("term")], 20, ["term"])
@@ -319,11 +359,13 @@ def top_terms_per_class(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def oov_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each test document's tokens outside the training vocabulary."""
     vocab = C.vocabulary(C.class_term_counts(train_docs(spark, folder)))
     return P.oov_rate(test_docs(spark, folder), vocab)
 
 
 def model_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored against freshly trained term counts, term by term."""
     stored = stored_model(spark, folder).term_counts.withColumnRenamed("n", "stored_n")
     fresh = C.class_term_counts(train_docs(spark, folder)).withColumnRenamed("n", "fresh_n")
     status = (
@@ -339,14 +381,17 @@ def model_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The message feed, spread over the cores when stored as few row groups."""
     return _spread(table(spark, folder, "doc_feed"), "doc_id")
 
 
 def feed_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per fed document."""
     return FD.current_versions(feed(spark, folder))
 
 
 def stored_model_feed_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the stored model on labelled feed documents, per label."""
     docs = FD.labelled(FD.current_versions(feed(spark, folder))).select(
         F.col("doc_id").cast("string").alias("doc_id"), F.col("label").alias("actual"), "text"
     )
@@ -358,6 +403,7 @@ def stored_model_feed_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_tree_feed_classify(spark: SparkSession, folder: str) -> DataFrame:
+    """Trains on the tree plus labelled feed documents and classifies the unlabelled feed."""
     current = FD.current_versions(feed(spark, folder))
     tree_train = train_docs(spark, folder).select("label", "text")
     feed_train = FD.labelled(current).select("label", "text")
@@ -370,18 +416,22 @@ def train_tree_feed_classify(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct terms per class."""
     return SK.approx_vocabulary_size(train_docs(spark, folder))
 
 
 def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate heavy-hitter terms per class."""
     return SK.approx_top_terms(train_docs(spark, folder))
 
 
 def approx_doc_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of kept tokens per document, per split."""
     return SK.approx_length_quantiles(documents(spark, folder))
 
 
 def near_duplicate_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of documents whose term sets nearly coincide."""
     return ND.near_duplicate_pairs(documents(spark, folder))
 
 
@@ -428,6 +478,7 @@ def _stream_feed(spark: SparkSession, folder: str, job, name: str):
 
 
 def ingest_tree_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Packs training files as they arrive, exactly once across restarts."""
     root = _root_of(spark, folder)
     out = run_dir(spark, "ingest_tree_stream")
     sink = ST.IngestTree(root, f"{out}/packed")
@@ -436,6 +487,7 @@ def ingest_tree_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_files_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Classifies test files as they arrive with the stored model."""
     root = _root_of(spark, folder)
     out = run_dir(spark, "classify_files_stream")
     sink = ST.ClassifyFiles(root, stored_model(spark, folder), f"{out}/predictions")
@@ -444,6 +496,7 @@ def classify_files_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tree_class_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, bytes and empty files per day, split and class, updated as files arrive."""
     root = _root_of(spark, folder)
     out = run_dir(spark, "tree_class_volume_daily")
     sink = ST.DailyVolume(root, f"{out}/volume")
@@ -452,6 +505,7 @@ def tree_class_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vocabulary_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """New and total training terms per day, updated as files arrive."""
     root = _root_of(spark, folder)
     out = run_dir(spark, "vocabulary_by_day")
     sink = ST.VocabularyByDay(root, f"{out}/vocabulary")
@@ -460,20 +514,24 @@ def vocabulary_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages, distinct documents, redeliveries, late messages and largest lag per event hour."""
     return _stream_feed(spark, folder, SF.ArrivalLag, "feed_arrival_lag").result(spark)
 
 
 def classify_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Classifies unlabelled feed documents as they arrive, keeping each document's current version."""
     model = stored_model(spark, folder)
     return _stream_feed(spark, folder, lambda out: SF.ClassifyFeed(model, out), "classify_feed_stream").result(spark)
 
 
 def feed_predictions_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event hour, the share of each predicted class among current unlabelled documents."""
     model = stored_model(spark, folder)
     return _stream_feed(spark, folder, lambda out: SF.ClassifyFeed(model, out), "feed_predictions_hourly").hourly(spark)
 
 
 def train_from_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Running per-class term counts from labelled feed documents."""
     return _stream_feed(spark, folder, SF.TrainFromFeed, "train_from_feed_stream").result(spark)
 
 
