@@ -113,17 +113,35 @@ def _rank_key() -> Column:
     return F.round(F.col("score"), 6)
 
 
-def predict(scores: DataFrame, ids=("doc_id",)) -> DataFrame:
+def class_ranks(classes: DataFrame) -> DataFrame:
+    """label, rank: each class's 0-based position in binary label order (a window over classes only)."""
+    return classes.select("label").distinct().withColumn("rank", F.row_number().over(Window.orderBy("label")) - 1)
+
+
+def predict(scores: DataFrame, ids=("doc_id",), ranks: DataFrame | None = None) -> DataFrame:
     """ids, predicted, score: the best class per document.
 
     Ties go to the higher score rounded to 6 places, then the smaller label in binary order.
-    The smallest (negated rounded score, label) struct is found with a plain aggregate.
+    With ``ranks`` (from :func:`class_ranks`) that order is one exact decimal number,
+    ``micro-rounded score * K + (K - 1 - rank)``, so ``max_by`` over numeric columns picks the
+    winner in a hash aggregate. Without it, the smallest (negated rounded score, label) struct
+    is kept, which Spark aggregates by sorting.
     """
     ids = list(ids)
-    best = F.min(F.struct((-_rank_key()).alias("k"), F.col("label"), F.col("score")))
-    return scores.groupBy(*ids).agg(best.alias("best")).select(
-        *ids, F.col("best.label").alias("predicted"), F.col("best.score").alias("score")
+    if ranks is None:
+        best = F.min(F.struct((-_rank_key()).alias("k"), F.col("label"), F.col("score")))
+        return scores.groupBy(*ids).agg(best.alias("best")).select(
+            *ids, F.col("best.label").alias("predicted"), F.col("best.score").alias("score")
+        )
+    k = ranks.count()
+    ranks = F.broadcast(ranks) if k <= BROADCAST_ROW_LIMIT else ranks
+    micro = F.round(_rank_key() * F.lit(1_000_000.0)).cast("decimal(38,0)")
+    order = (micro * F.lit(k) + (F.lit(k - 1) - F.col("rank"))).cast("decimal(38,0)")
+    best = scores.join(ranks, "label").groupBy(*ids).agg(
+        F.max_by("rank", order).alias("rank"), F.max_by("score", order).alias("score")
     )
+    names = ranks.select(F.col("label").alias("predicted"), "rank")
+    return best.join(names, "rank").select(*ids, "predicted", "score")
 
 
 def top_two(scores: DataFrame, ids=("doc_id",)) -> DataFrame:

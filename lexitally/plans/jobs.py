@@ -56,7 +56,8 @@ def classify(model: NaiveBayesModel, docs: DataFrame, carry=("actual", "file_nam
     """doc_id, carried columns, predicted, score for documents with columns doc_id and text."""
     docs = docs.select("doc_id", *carry, "text")
     ids = ["doc_id", *carry]
-    return S.predict(S.class_scores(model, docs, ids), ids)
+    ranks = S.class_ranks(model.class_table())
+    return S.predict(S.class_scores(model, docs, ids), ids, ranks)
 
 
 def write_predictions(predictions: DataFrame, out: str) -> DataFrame:
