@@ -24,25 +24,26 @@ CORPUS_SCHEMA = "split string, doc_id string, label string, file_name string, co
 def compact_corpus(docs: DataFrame, out: str) -> dict[str, str]:
     """Writes the training and test documents as two stored corpora, replacing earlier output.
 
-    Rows are range-partitioned and sorted by (label, doc_id), so each stored corpus is a few
-    large files in key order instead of many small ones.
+    One pass over the input writes both: rows are range-partitioned and sorted by
+    (split, label, doc_id) and stored under ``<out>/split=train`` and ``<out>/split=test``, so
+    each corpus is a few large files in key order instead of many small ones.
     """
-    paths = {}
-    for split in tree.SPLITS:
-        path = f"{out}/{split}"
-        part = docs.where(F.col("split") == split).select(*tree.DOCUMENT_COLUMNS)
-        (
-            part.repartitionByRange("label", "doc_id")
-            .sortWithinPartitions("label", "doc_id")
-            .write.mode("overwrite")
-            .parquet(path)
-        )
-        paths[split] = path
-    return paths
+    (
+        docs.select(*tree.DOCUMENT_COLUMNS)
+        .repartitionByRange("split", "label", "doc_id")
+        .sortWithinPartitions("split", "label", "doc_id")
+        .write.mode("overwrite")
+        .partitionBy("split")
+        .parquet(out)
+    )
+    return {split: f"{out}/split={split}" for split in tree.SPLITS}
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CORPUS_SCHEMA).parquet(path)
+    """A stored corpus; its split comes from the ``split=<name>`` folder."""
+    base = path.rsplit("/", 1)[0] if path.rsplit("/", 1)[-1].startswith("split=") else path
+    stored = spark.read.schema(CORPUS_SCHEMA).option("basePath", base).parquet(path)
+    return stored.select(*tree.DOCUMENT_COLUMNS)
 
 
 def train_and_store(train_docs: DataFrame, out: str, tokenizer: Tokenizer = Tokenizer()) -> NaiveBayesModel:

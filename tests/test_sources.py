@@ -53,9 +53,11 @@ def test_compacting_twice_replaces_output(spark, scratch):
     docs = tree.documents(tree.scan_tree(spark, root))
     out = os.path.join(scratch, "packed")
     J.compact_corpus(docs, out)
-    J.compact_corpus(docs, out)
-    assert J.read_corpus(spark, f"{out}/train").count() == 3
-    assert J.read_corpus(spark, f"{out}/test").count() == 1
+    paths = J.compact_corpus(docs, out)
+    train = J.read_corpus(spark, paths["train"])
+    assert train.count() == 3
+    assert {r.split for r in train.select("split").collect()} == {"train"}
+    assert J.read_corpus(spark, paths["test"]).count() == 1
 
 
 def listing_rows(spark, rows):
