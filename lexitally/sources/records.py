@@ -41,13 +41,18 @@ def read_records(spark: SparkSession, path: str, kind: str = "int", fmt: str = "
 
 
 def write_records(records: DataFrame, path: str, kind: str = "int", fmt: str = "parquet") -> None:
-    """Writes ``(record_key, value)`` rows, replacing earlier output at ``path``."""
+    """Writes ``(record_key, value)`` rows.
+
+    Parquet output replaces earlier output at ``path``. A SequenceFile is written only to a
+    path that does not exist yet, so nothing the caller points at is ever deleted.
+    """
     value = "body" if kind == "corpus" else "value"
     if fmt == "parquet":
         records.select("record_key", value).write.mode("overwrite").parquet(path)
         return
     if fmt == "sequencefile":
-        _clear_for_overwrite(records.sparkSession, path)
+        if _exists(records.sparkSession, path):
+            raise FileExistsError(f"{path} exists; SequenceFile output needs a new folder")
         pairs = records.select("record_key", value).rdd.map(lambda r: (r[0], r[1]))
         if kind == "corpus":
             pairs = pairs.map(lambda kv: (kv[0], bytearray(kv[1])))
@@ -56,13 +61,10 @@ def write_records(records: DataFrame, path: str, kind: str = "int", fmt: str = "
     raise ValueError(f"unknown record format {fmt!r}")
 
 
-def _clear_for_overwrite(spark: SparkSession, path: str) -> None:
-    """Deletes the target of an explicit overwrite, as Spark's own overwrite mode does."""
+def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(p):
-        fs.delete(p, True)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def split_last_at(key: Column) -> tuple[Column, Column]:

@@ -115,7 +115,11 @@ def test_record_round_trip(spark, scratch, fmt):
     d, t, k = R.model_records(m.doc_counts, m.term_counts, m.token_totals)
     for name, df, kind in (("d", d.repartition(2), "text"), ("t", t.repartition(2), "int"), ("k", k, "int")):
         R.write_records(df, f"{scratch}/{name}", kind, fmt)
-        R.write_records(df, f"{scratch}/{name}", kind, fmt)
+        if fmt == "parquet":
+            R.write_records(df, f"{scratch}/{name}", kind, fmt)
+        else:
+            with pytest.raises(FileExistsError):
+                R.write_records(df, f"{scratch}/{name}", kind, fmt)
     back = [R.read_records(spark, f"{scratch}/{n}", kind, fmt) for n, kind in (("d", "text"), ("t", "int"), ("k", "int"))]
     docs, terms, tokens = parse_records(*back)
     assert rows_of(docs) == rows_of(m.doc_counts)
