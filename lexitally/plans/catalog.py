@@ -353,7 +353,7 @@ def top_terms_per_class(spark: SparkSession, folder: str) -> DataFrame:
     counts = C.class_term_counts(train_docs(spark, folder))
     totals = C.class_token_totals(counts)
     top = top_k_per_group(counts, ["label"], [F.col("n").desc(), F.col("term")], 20, ["term"])
-    return top.join(F.broadcast(totals), "label").select(
+    return top.join(S.small_broadcast(totals), "label").select(
         "label", F.col("rank").cast("int").alias("rank"), "term", "n", (F.col("n") / F.col("n_tokens")).alias("share")
     )
 
