@@ -203,7 +203,10 @@ def sequencefile_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_packed_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Classifies every packed record (repeats included) with the stored model."""
-    records = sequencefile_scan(spark, folder).withColumn("record", F.monotonically_increasing_id())
+    # Ids are taken on the file scan, whose row order is fixed, before any shuffle, so a
+    # recomputed task gives every record the same id again.
+    raw = table(spark, folder, "packed_corpus").withColumn("record", F.monotonically_increasing_id())
+    records = R.corpus_records(_spread(raw, "record_key"))
     docs = records.select("doc_id", "record", F.col("label").alias("actual"), "text")
     preds = J.classify(stored_model(spark, folder), docs, carry=("record", "actual"))
     return preds.select("doc_id", "actual", "predicted", "score")

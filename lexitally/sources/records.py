@@ -81,15 +81,17 @@ def corpus_records(records: DataFrame) -> DataFrame:
     """Packed corpus records as documents: doc_id, label, file_name, content, text.
 
     The file name follows the last ``@`` and the label is everything before it, so
-    ``R@D@7.txt`` has label ``R@D``. Repeated records are kept.
+    ``R@D@7.txt`` has label ``R@D``. Repeated records are kept; other columns pass through.
     """
     label, name = split_last_at(F.col("record_key"))
+    extra = [c for c in records.columns if c not in ("record_key", "body")]
     return records.select(
         F.concat_ws("/", label, name).alias("doc_id"),
         label.alias("label"),
         name.alias("file_name"),
         F.col("body").alias("content"),
         decode_utf8(F.col("body")).alias("text"),
+        *extra,
     )
 
 
