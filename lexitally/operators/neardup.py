@@ -16,10 +16,14 @@ from lexitally.functions.text import Tokenizer
 
 
 def term_sets(docs: DataFrame, min_terms: int = 5, tokenizer: Tokenizer = Tokenizer()) -> DataFrame:
-    """doc_key, s (sorted distinct kept terms), set_key; documents with fewer terms are left out."""
-    keyed = docs.select(F.concat_ws("/", "split", "doc_id").alias("doc_key"), "text")
-    rows = keyed.select("doc_key", F.explode(tokenizer.kept(F.col("text"))).alias("term")).distinct()
-    sets = rows.groupBy("doc_key").agg(F.array_sort(F.collect_list("term")).alias("s"))
+    """doc_key, s (sorted distinct kept terms), set_key; documents with fewer terms are left out.
+
+    Each set is built inside its document's row, so no shuffle is needed.
+    """
+    sets = docs.select(
+        F.concat_ws("/", "split", "doc_id").alias("doc_key"),
+        F.array_sort(F.array_distinct(tokenizer.kept(F.col("text")))).alias("s"),
+    )
     return sets.where(F.size("s") >= min_terms).withColumn("set_key", F.sha2(F.concat_ws(" ", "s"), 256))
 
 

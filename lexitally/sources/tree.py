@@ -132,7 +132,7 @@ def documents(listing: DataFrame, root: str | None = None) -> DataFrame:
     if root is None:
         root = infer_root(listing)
     inside, parts = _parts(F.col("path"), root)
-    split, label, name = (F.element_at(parts, i) for i in (1, 2, 3))
+    split, label, name = (F.try_element_at(parts, F.lit(i)) for i in (1, 2, 3))
     usable = (
         inside
         & (F.size(parts) == 3)
@@ -175,9 +175,9 @@ def quarantine(
     if root is None:
         root = infer_root(listing)
     inside, parts = _parts(F.col("path"), root)
-    first = F.element_at(parts, 1)
-    name = F.element_at(parts, -1)
-    label = F.element_at(parts, 2)
+    first = F.try_element_at(parts, F.lit(1))
+    name = F.try_element_at(parts, F.lit(-1))
+    label = F.try_element_at(parts, F.lit(2))
     in_split = inside & first.isin(*SPLITS) & (F.size(parts) >= 2)
     right_depth = in_split & (F.size(parts) == 3)
     valid = is_valid_utf8(F.col("content"))
