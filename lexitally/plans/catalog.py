@@ -52,7 +52,7 @@ def _spread(df: DataFrame, key: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores), key)
+    return df.repartition(2 * cores, key)
 
 
 def listing(spark: SparkSession, folder: str) -> DataFrame:
