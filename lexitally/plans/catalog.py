@@ -503,7 +503,8 @@ def tree_class_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
     root = _root_of(spark, folder)
     out = run_dir(spark, "tree_class_volume_daily")
     sink = ST.DailyVolume(root, f"{out}/volume")
-    run_to_end(stream_files(spark, folder, LISTING_SCHEMA, glob="corpus_files.parquet"), sink, f"{out}/checkpoint")
+    source = stream_files(spark, folder, LISTING_SCHEMA, glob="corpus_files.parquet")
+    run_to_end(sink.totals(source), sink, f"{out}/checkpoint", output_mode="update")
     return sink.result(spark)
 
 

@@ -65,17 +65,18 @@ def test_ingest_restart(spark, folder, scratch):
 def test_daily_volume_and_vocabulary_restart(spark, folder, scratch):
     listing = catalog.table(spark, folder, "corpus_files")
     root = tree.infer_root(listing)
-    volume = ST.DailyVolume(root, f"{scratch}/vol")
     vocab = ST.VocabularyByDay(root, f"{scratch}/vocab")
-
-    def both(batch, batch_id):
-        volume(batch, batch_id)
-        vocab(batch, batch_id)
-
-    run_in_two_sessions(spark, listing, LISTING, both, scratch)
-    one = ST.DailyVolume(root, f"{scratch}/vol1")
-    one(listing, 0)
-    assert rows_of(volume.result(spark)) == rows_of(one.result(spark))
+    run_in_two_sessions(spark, listing, LISTING, vocab, scratch)
+    volume = ST.DailyVolume(root, f"{scratch}/vol")
+    staged = f"{scratch}/staged"
+    live = f"{scratch}/live2"
+    os.makedirs(live)
+    files = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    for part in (files[:2], files[2:]):
+        for f in part:
+            os.link(f"{staged}/{f}", f"{live}/{f}")
+        run_to_end(volume.totals(stream_files(spark, live, LISTING)), volume, f"{scratch}/vol-checkpoint", "update")
+    assert rows_of(volume.result(spark)) == rows_of(volume.totals(listing))
     one_vocab = ST.VocabularyByDay(root, f"{scratch}/vocab1")
     one_vocab(listing, 0)
     assert rows_of(vocab.result(spark)) == rows_of(one_vocab.result(spark))
