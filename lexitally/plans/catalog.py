@@ -536,7 +536,11 @@ def feed_predictions_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_from_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-class term counts from labelled feed documents."""
-    return _stream_feed(spark, folder, SF.TrainFromFeed, "train_from_feed_stream").result(spark)
+    out = run_dir(spark, "train_from_feed_stream")
+    sink = SF.TrainFromFeed(f"{out}/log")
+    source = stream_files(spark, folder, FD.FEED_SCHEMA, glob="doc_feed.parquet")
+    run_to_end(sink.changes(source), sink, f"{out}/checkpoint")
+    return sink.result(spark)
 
 
 def label_from_path(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,19 +38,21 @@ def folder(data_root):
     return str(data_root / "sf0.001")
 
 
-def run_in_two_sessions(spark, source_rows, schema, sink, scratch, parts=4):
+def run_in_two_sessions(spark, source_rows, schema, sink, scratch, parts=4, transform=None, name="live"):
     """Streams the first half of the files, stops, adds the rest and resumes from the checkpoint."""
     staged = f"{scratch}/staged"
-    split_into_files(source_rows, staged, parts)
-    live = f"{scratch}/live"
+    if not os.path.exists(staged):
+        split_into_files(source_rows, staged, parts)
+    live = f"{scratch}/{name}"
     os.makedirs(live)
     files = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    build = transform or (lambda stream: stream)
     for f in files[: parts // 2]:
         os.link(f"{staged}/{f}", f"{live}/{f}")
-    run_to_end(stream_files(spark, live, schema), sink, f"{scratch}/checkpoint")
+    run_to_end(build(stream_files(spark, live, schema)), sink, f"{scratch}/{name}-checkpoint")
     for f in files[parts // 2 :]:
         os.link(f"{staged}/{f}", f"{live}/{f}")
-    run_to_end(stream_files(spark, live, schema), sink, f"{scratch}/checkpoint")
+    run_to_end(build(stream_files(spark, live, schema)), sink, f"{scratch}/{name}-checkpoint")
 
 
 def test_ingest_restart(spark, folder, scratch):
@@ -96,12 +98,8 @@ def test_feed_streams_restart(spark, folder, scratch):
     model = catalog.stored_model(spark, folder)
     classify = SF.ClassifyFeed(model, f"{scratch}/classify")
     counts = SF.TrainFromFeed(f"{scratch}/counts")
-
-    def both(batch, batch_id):
-        classify(batch, batch_id)
-        counts(batch, batch_id)
-
-    run_in_two_sessions(spark, feed, FD.FEED_SCHEMA, both, scratch, parts=5)
+    run_in_two_sessions(spark, feed, FD.FEED_SCHEMA, classify, scratch, parts=5, name="a")
+    run_in_two_sessions(spark, feed, FD.FEED_SCHEMA, counts, scratch, parts=5, transform=counts.changes, name="b")
     current = FD.current_versions(feed)
     targets = FD.unlabelled(current)
     want = S.predict(S.class_scores(model, targets.select("doc_id", "text"))).join(
