@@ -472,11 +472,13 @@ def self_training(spark: SparkSession, folder: str) -> DataFrame:
 LISTING_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 
 
-def _stream_feed(spark: SparkSession, folder: str, job, name: str):
+def _stream_feed(spark: SparkSession, folder: str, job, name: str, versions: bool = False):
+    """Runs a feed stream to the end; with ``versions`` the sink sees current-version changes."""
     out = run_dir(spark, name)
     source = stream_files(spark, folder, FD.FEED_SCHEMA, glob="doc_feed.parquet")
     sink = job(f"{out}/log")
-    run_to_end(source, sink, f"{out}/checkpoint")
+    stream = SF.current_version_changes(source) if versions else source
+    run_to_end(stream, sink, f"{out}/checkpoint")
     return sink
 
 
@@ -525,22 +527,18 @@ def feed_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
 def classify_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Classifies unlabelled feed documents as they arrive, keeping each document's current version."""
     model = stored_model(spark, folder)
-    return _stream_feed(spark, folder, lambda out: SF.ClassifyFeed(model, out), "classify_feed_stream").result(spark)
+    return _stream_feed(spark, folder, lambda out: SF.ClassifyFeed(model, out), "classify_feed_stream", True).result(spark)
 
 
 def feed_predictions_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Per event hour, the share of each predicted class among current unlabelled documents."""
     model = stored_model(spark, folder)
-    return _stream_feed(spark, folder, lambda out: SF.ClassifyFeed(model, out), "feed_predictions_hourly").hourly(spark)
+    return _stream_feed(spark, folder, lambda out: SF.ClassifyFeed(model, out), "feed_predictions_hourly", True).hourly(spark)
 
 
 def train_from_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-class term counts from labelled feed documents."""
-    out = run_dir(spark, "train_from_feed_stream")
-    sink = SF.TrainFromFeed(f"{out}/log")
-    source = stream_files(spark, folder, FD.FEED_SCHEMA, glob="doc_feed.parquet")
-    run_to_end(sink.changes(source), sink, f"{out}/checkpoint")
-    return sink.result(spark)
+    return _stream_feed(spark, folder, SF.TrainFromFeed, "train_from_feed_stream", True).result(spark)
 
 
 def label_from_path(spark: SparkSession, folder: str) -> DataFrame:

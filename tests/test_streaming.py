@@ -98,7 +98,7 @@ def test_feed_streams_restart(spark, folder, scratch):
     model = catalog.stored_model(spark, folder)
     classify = SF.ClassifyFeed(model, f"{scratch}/classify")
     counts = SF.TrainFromFeed(f"{scratch}/counts")
-    run_in_two_sessions(spark, feed, FD.FEED_SCHEMA, classify, scratch, parts=5, name="a")
+    run_in_two_sessions(spark, feed, FD.FEED_SCHEMA, classify, scratch, parts=5, transform=classify.changes, name="a")
     run_in_two_sessions(spark, feed, FD.FEED_SCHEMA, counts, scratch, parts=5, transform=counts.changes, name="b")
     current = FD.current_versions(feed)
     targets = FD.unlabelled(current)
