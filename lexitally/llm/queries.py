@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.plans.workspace import checkpoint_root, run_dir
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A named table of the folder."""
@@ -65,3 +67,46 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages as web archives, reads them back and describes each page's record and payload."""
+    from lexitally.llm.warc import read_pages, write_pages
+
+    path = run_dir(spark, "pages-warc")
+    pages = table(spark, folder, "pages")
+    pages = pages.select(F.col("page_id").alias("record_id"), F.col("url").alias("uri"), F.col("html").cast("binary").alias("payload"))
+    write_pages(pages, path, segment_bytes=8192, revisit_from=1000)
+    read = read_pages(spark, path).select(
+        F.col("record_id").cast("bigint").alias("page_id"),
+        "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"),
+        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+    ).checkpoint()
+    # A revisit has the payload of the record that it refers to.
+    held = read.where("record_type = 'response'").select(
+        F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("held_bytes"), F.col("payload_digest").alias("held_digest")
+    )
+    return read.join(held, "refers_to", "left").select(
+        "page_id",
+        F.coalesce("payload_bytes", "held_bytes").alias("payload_bytes"),
+        F.coalesce("payload_digest", "held_digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each document, and whether it passes the rules with cutoffs proven on the labels."""
+    from lexitally.llm.quality_rules import base_failed, choose_cutoffs, judge, measure
+
+    checkpoint_root(spark)
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    measured = measure(docs).select("doc_id", "lang", "measures").checkpoint()
+    labels = table(spark, folder, "labels").select("doc_id", "quality")
+    cutoffs = choose_cutoffs(measured.join(labels, "doc_id"), F.col("quality") == 1)
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judge(measured, cutoffs).select(
+        "doc_id", *(f"measures.{n}" for n in names), base_failed(F.col("measures")).alias("base_failed"), "kept"
+    )
