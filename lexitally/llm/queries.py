@@ -110,3 +110,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge(measured, cutoffs).select(
         "doc_id", *(f"measures.{n}" for n in names), base_failed(F.col("measures")).alias("base_failed"), "kept"
     )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in windows of 1024 tokens, with a checksum of its ids."""
+    from lexitally.llm.packing import pack
+
+    pieces = pack(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.tiktoken"), window=1024)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
