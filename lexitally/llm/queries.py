@@ -120,3 +120,33 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document, by a model that never saw a fixed quarter of them."""
+    from lexitally.llm.language_id import train
+
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2, F.lit(True))
+    docs = table(spark, folder, "documents").withColumn("held_out", held_out)
+    model = train(docs.where(~F.col("held_out")))
+    predicted = docs.select("doc_id", "held_out", model.column("text").alias("p"))
+    return predicted.select("doc_id", "held_out", F.col("p.language").alias("lang_pred"), F.col("p.score").alias("score"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is good, by its text, its metadata and both; good ones are kept.
+
+    Good means labelled as of high quality and not toxic.
+    """
+    from lexitally.llm.co_training import train
+
+    docs = table(spark, folder, "documents")
+    labels = table(spark, folder, "labels").select("doc_id", F.expr("quality = 1 and toxic = 0").alias("good"))
+    scored = docs.select("doc_id", train(docs, labels).column().alias("p"))
+    return scored.select(
+        "doc_id",
+        F.col("p.text").alias("text_score"),
+        F.col("p.metadata").alias("metadata_score"),
+        F.col("p.both").alias("score"),
+        F.coalesce(F.col("p.both") >= 0.5, F.lit(True)).alias("kept"),
+    )
