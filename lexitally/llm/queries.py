@@ -150,3 +150,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.col("p.both").alias("score"),
         F.coalesce(F.col("p.both") >= 0.5, F.lit(True)).alias("kept"),
     )
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, among all others."""
+    from lexitally.llm.vector_search import nearest_neighbours
+
+    vectors = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest_neighbours(vectors, vectors.where("id % 100 = 0"), k=10)
