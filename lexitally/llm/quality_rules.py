@@ -71,7 +71,8 @@ def measure(docs: DataFrame, text: str = "text", into: str = "measures") -> Data
         "n_capitals": F.length(whole) - F.length(_without(whole, "ABCDEFGHIJKLMNOPQRSTUVWXYZ")),
     }
     struct = F.struct(*(c.cast("bigint").alias(name) for name, c in counts.items()))
-    return ordered.withColumn(into, struct).drop("__words", "__lines", "__windows", "__placed")
+    # Exploding a single value keeps Spark from repeating the work in every filter on the counts.
+    return ordered.withColumn(into, F.explode_outer(F.array(struct))).drop("__words", "__lines", "__windows", "__placed")
 
 
 def base_failed(m: Column) -> Column:
