@@ -19,6 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.plans.workspace import run_dir
+
 #: How byte-level BPE splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
@@ -45,20 +47,41 @@ def token_ids(text: str | None, rank_file: str) -> np.ndarray:
     return np.append(ids, 0).astype("<u4")
 
 
-def document_frequencies(docs: DataFrame, text: str, rank_file: str) -> np.ndarray:
+def tokenize(docs: DataFrame, rank_file: str) -> DataFrame:
+    """Stores the ids of ``doc_id`` and ``text`` rows once, for all later steps.
+
+    Ids take two bytes each where the vocabulary allows it.
+    """
+    small = _id_type(rank_file)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch.doc_id, "ids": [token_ids(t, rank_file).astype(small).tobytes() for t in batch.text]})
+
+    path = run_dir(docs.sparkSession, "token-ids")
+    docs.mapInPandas(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _id_type(rank_file: str) -> str:
+    return "<u2" if encoding(rank_file).n_vocab <= 1 << 16 else "<u4"
+
+
+def document_frequencies(tokens: DataFrame, rank_file: str) -> np.ndarray:
     """For each token id, the documents that hold it; one row per token of the vocabulary is gathered."""
+    small, size = _id_type(rank_file), encoding(rank_file).n_vocab
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = np.zeros(encoding(rank_file).n_vocab, np.int64)
-        for texts in batches:
-            for t in texts.iloc[:, 0]:
-                seen = np.zeros(len(found), bool)
-                seen[token_ids(t, rank_file)] = True
+        found = np.zeros(size, np.int64)
+        for batch in batches:
+            for ids in batch.ids:
+                seen = np.zeros(size, bool)
+                seen[np.frombuffer(ids, small)] = True
                 found += seen
         yield pd.DataFrame({"token": np.flatnonzero(found), "n": found[found > 0]})
 
-    rows = docs.select(text).mapInPandas(count, "token int, n bigint").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(encoding(rank_file).n_vocab, np.int64)
+    rows = tokens.select("ids").mapInPandas(count, "token int, n bigint").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(size, np.int64)
     total[rows.token.to_numpy(int)] = rows.n
     return total
 
@@ -158,34 +181,34 @@ def pack(docs: DataFrame, rank_file: str, doc_id: str = "doc_id", text: str = "t
     the closing id 0, the sequence and the offset there, and the ids as little-endian 32-bit integers.
     Each token of each document lies in exactly one piece. A null text is empty and still has its closing
     id; rows with null or repeated ids are packed like others. Other columns are left out. Each
-    partition of ``docs`` is packed by itself, so a repeated task gives the same sequences.
+    partition of the stored ids is packed by itself, so a repeated task gives the same sequences.
     """
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    frequency = document_frequencies(docs, "text", rank_file)
+    tokens = tokenize(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), rank_file)
+    frequency, small = document_frequencies(tokens, rank_file), _id_type(rank_file)
     count = max(int(frequency[0]), 1)  # every document has the closing id
     idf = np.log1p((count - frequency + 0.5) / (frequency + 0.5))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         windows = Windows(window, TaskContext.get().partitionId() << 33)
-        names, shard, tokens = [], [], 0
+        names, shard, held = [], [], 0
         columns = [c.split()[0] for c in PIECES.split(", ")]
 
         def packed() -> pd.DataFrame:
             rows, windows.rows = windows.rows, []
             return pd.DataFrame(rows, columns=columns)
 
-        for name, t in ((n, t) for batch in batches for n, t in zip(batch.doc_id.astype(object), batch.text)):
-            ids = token_ids(t, rank_file)
+        for name, raw in (row for batch in batches for row in zip(batch.doc_id.astype(object), batch.ids)):
+            ids = np.frombuffer(raw, small).astype("<u4")
             names.append(None if pd.isna(name) else name)
             shard.append(ids)
-            tokens += len(ids)
-            if len(shard) == SHARD_DOCUMENTS or tokens >= SHARD_TOKENS:
-                _pack_shard(windows, names, shard, idf, tokens / len(shard))
-                names, shard, tokens = [], [], 0
+            held += len(ids)
+            if len(shard) == SHARD_DOCUMENTS or held >= SHARD_TOKENS:
+                _pack_shard(windows, names, shard, idf, held / len(shard))
+                names, shard, held = [], [], 0
                 yield packed()
         if shard:
-            _pack_shard(windows, names, shard, idf, tokens / len(shard))
+            _pack_shard(windows, names, shard, idf, held / len(shard))
         windows.finish()
         yield packed()
 
-    return docs.mapInPandas(run, PIECES.format(id=docs.schema["doc_id"].dataType.simpleString()))
+    return tokens.mapInPandas(run, PIECES.format(id=tokens.schema["doc_id"].dataType.simpleString()))
