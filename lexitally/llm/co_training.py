@@ -102,14 +102,18 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = 4000, unlabelled:
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             found = [ngrams.weigh(ngrams.counts(t or "", ORDERS), idf) for t in b.text]
-            yield b[["doc_id", "good", *METADATA]].assign(buckets=[a.astype(np.int32) for a, _ in found], weights=[w.astype(np.float32) for _, w in found])
+            yield b[["doc_id", "good", *METADATA]].assign(
+                buckets=[a.astype("<u2").tobytes() for a, _ in found], weights=[w.astype("<f2").tobytes() for _, w in found]
+            )
 
     kinds = {f.name: f.dataType.simpleString() for f in docs.schema}
     schema = ", ".join(f"{c} {kinds[c]}" for c in ["doc_id"]) + ", good int, " + ", ".join(f"{c} {kinds[c]}" for c in METADATA)
-    rows = sample.mapInPandas(features, schema + ", buckets array<int>, weights array<float>").toPandas()
+    rows = sample.mapInPandas(features, schema + ", buckets binary, weights binary").toPandas()
     rows = rows.sort_values("doc_id", kind="stable").reset_index(drop=True)
     good = rows.good.fillna(-1).to_numpy(int)
-    views = [list(zip(rows.buckets, rows.weights)), [metadata_row(*r) for r in rows[METADATA].itertuples(index=False)]]
+    # Two bytes each for a bucket and its weight keep the sample small on the driver.
+    vectors = [(np.frombuffer(a, "<u2"), np.frombuffer(w, "<f2")) for a, w in zip(rows.buckets, rows.weights)]
+    views = [vectors, [metadata_row(*r) for r in rows[METADATA].itertuples(index=False)]]
     back = (good >= 0) & (np.cumsum(good >= 0) % 4 == 0)
     if len(set(good[(good >= 0) & ~back])) < 2:
         return QualityModel(idf)
