@@ -92,7 +92,8 @@ def score_lookup(model: NaiveBayesModel, laplace_vocabulary: int | None = None)
         terms = model.term_counts.where(F.col("n") > 0).select(
             F.col("term").alias("key"), "label", F.lit(0.0).alias("a"), F.log10(F.col("n") + 1).alias("b")
         )
-    return base.unionByName(terms)
+    # Terms of a class without documents have no base row and must not score.
+    return base.unionByName(terms.join(model.doc_counts.select("label"), "label", "left_semi").select(*base.columns))
 
 
 def class_scores(
@@ -158,9 +159,10 @@ def top_two(scores: DataFrame, ids=("doc_id",)) -> DataFrame:
 
 
 def score_margin(scores: DataFrame, ids=("doc_id",)) -> DataFrame:
-    """ids, predicted, runner_up, margin = best score minus runner-up score."""
+    """ids, predicted, runner_up, margin = best score minus runner-up score, 0 for a tie up to rounding."""
     t = top_two(scores, ids)
-    return t.select(*ids, "predicted", "runner_up", (F.col("score") - F.col("runner_up_score")).alias("margin"))
+    margin = F.col("score") - F.col("runner_up_score")
+    return t.select(*ids, "predicted", "runner_up", F.when(margin < 0, 0.0).otherwise(margin).alias("margin"))
 
 
 def term_likelihoods(term_counts: DataFrame, token_totals: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from lexitally.plans import jobs as J
 from lexitally.plans import maintenance as M
 from lexitally.plans.crossval import cross_validate
 from lexitally.plans.model import NaiveBayesModel, fit, validate_records
-from lexitally.plans.workspace import run_dir
+from lexitally.plans.workspace import checkpoint_root, run_dir
 from lexitally.sources import feed as FD
 from lexitally.sources import records as R
 from lexitally.sources import tree
@@ -224,27 +224,34 @@ def model_load_validate(spark: SparkSession, folder: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Stores a trained model and returns its term counts read back with explicit schemas."""
     out = run_dir(spark, "model_roundtrip")
-    fit(train_docs(spark, folder)).save(out)
+    trained_model(spark, folder).save(out)
     return NaiveBayesModel.load(spark, out).term_counts
 
 
-def sequencefile_write(spark: SparkSession, folder: str, exclude_unstorable: bool = True) -> DataFrame:
-    """Writes the trained counts as records; classes a compound key cannot hold are left out.
+def sequencefile_write(spark: SparkSession, folder: str, exclude_unstorable: bool = False) -> DataFrame:
+    """Writes the trained counts as records; a class that a compound key can't hold fails the job.
 
-    With ``exclude_unstorable=False`` such a class fails the job before anything is written.
+    So does a count beyond 32 bits. All records are checked before any is written. With
+    ``exclude_unstorable`` such classes are left out instead.
     """
     out = run_dir(spark, "sequencefile_write")
     docs = train_docs(spark, folder)
     if exclude_unstorable:
-        docs = docs.where(~(F.col("label").contains("@") | F.col("label").contains("/")))
-    model = fit(docs)
+        docs = docs.where(~R.unstorable(F.col("label")))
+    model = fit(docs, materialize=True)
     d, t, k = R.model_records(model.doc_counts, model.term_counts, model.token_totals)
+    R.check_all(d, t, k)
     R.write_records(d, f"{out}/doc_counts", "text")
     R.write_records(t, f"{out}/term_counts", "int")
     R.write_records(k, f"{out}/token_totals", "int")
     return R.read_records(spark, f"{out}/term_counts", "int")
 
 
+def sequencefile_write_storable(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the trained counts of those classes that a compound key can hold."""
+    return sequencefile_write(spark, folder, exclude_unstorable=True)
+
+
 def predictions_write(spark: SparkSession, folder: str) -> DataFrame:
     """Stores the predictions as key/value records and returns them read back."""
     out = run_dir(spark, "predictions_write")
@@ -472,6 +479,12 @@ def self_training(spark: SparkSession, folder: str) -> DataFrame:
 LISTING_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 
 
+def _fixed_model(spark: SparkSession, folder: str):
+    """The stored model, read once: files that change during a stream don't change its predictions."""
+    checkpoint_root(spark)
+    return stored_model(spark, folder).materialize()
+
+
 def _stream_feed(spark: SparkSession, folder: str, job, name: str, versions: bool = False):
     """Runs a feed stream to the end; with ``versions`` the sink sees current-version changes."""
     out = run_dir(spark, name)
@@ -526,13 +539,13 @@ def feed_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Classifies unlabelled feed documents as they arrive, keeping each document's current version."""
-    model = stored_model(spark, folder)
+    model = _fixed_model(spark, folder)
     return _stream_feed(spark, folder, lambda out: SF.ClassifyFeed(model, out), "classify_feed_stream", True).result(spark)
 
 
 def feed_predictions_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Per event hour, the share of each predicted class among current unlabelled documents."""
-    model = stored_model(spark, folder)
+    model = _fixed_model(spark, folder)
     return _stream_feed(spark, folder, lambda out: SF.ClassifyFeed(model, out), "feed_predictions_hourly", True).hourly(spark)
 
 

@@ -18,11 +18,11 @@ from lexitally.operators.scoring import BASE_SALTS, doc_token_rows, lookup_side,
 def fold_of_name(file_name, folds: int = 5):
     """The file name's leading decimal digits as an integer modulo ``folds`` (0 without digits).
 
-    Only the last digits matter for the remainder, so long digit runs never overflow.
+    The remainder is carried from digit to digit, so digit runs of any length are exact.
     """
     digits = F.regexp_extract(file_name, r"^([0-9]+)", 1)
-    tail = F.substring(digits, -9, 9)
-    return F.when(F.length(digits) == 0, F.lit(0)).otherwise(F.pmod(tail.cast("bigint"), F.lit(folds))).cast("int")
+    each = F.filter(F.split(digits, ""), lambda d: d != "")
+    return F.aggregate(each, F.lit(0), lambda rest, d: (rest * 10 + d.cast("int")) % folds)
 
 
 def cross_validate(train_docs: DataFrame, folds: int = 5, tokenizer: Tokenizer = Tokenizer()) -> DataFrame:

@@ -36,7 +36,11 @@ def compact_corpus(docs: DataFrame, out: str) -> dict[str, str]:
         .partitionBy("split")
         .parquet(out)
     )
-    return {split: f"{out}/split={split}" for split in tree.SPLITS}
+    paths = {split: f"{out}/split={split}" for split in tree.SPLITS}
+    for path in paths.values():
+        if not R.exists(docs.sparkSession, path):  # a tree without this split still has an empty corpus
+            docs.select(*tree.DOCUMENT_COLUMNS).drop("split").where("false").write.parquet(path)
+    return paths
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
@@ -47,9 +51,15 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
 
 
 def train_and_store(train_docs: DataFrame, out: str, tokenizer: Tokenizer = Tokenizer()) -> NaiveBayesModel:
-    """Trains on ``train_docs``, writes the three count tables and returns the stored model."""
-    model = fit(train_docs, tokenizer)
-    model.save(out, totals_from_terms=True)
+    """Trains on ``train_docs``, writes the three count tables and returns the stored model.
+
+    A class without tokens is an error, raised before an earlier model is replaced.
+    """
+    model = fit(train_docs, tokenizer, materialize=True)
+    empty = model.doc_counts.join(model.token_totals, "label", "left_anti").first()
+    if empty:
+        raise ValueError(f"class has no tokens: {empty.label}")
+    model.save(out)
     return NaiveBayesModel.load(train_docs.sparkSession, out)
 
 

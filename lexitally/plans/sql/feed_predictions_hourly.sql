@@ -25,8 +25,7 @@ feed_predictions AS (
     SELECT doc_id, label AS predicted, score, timezone('UTC', event_time) AS event_time, timezone('UTC', received_at) AS received_at
     FROM fsc QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY round(score, 6) DESC, label) = 1
 )
-, hp AS (SELECT date_trunc('hour', event_time) AS hour, predicted FROM feed_predictions
-         WHERE received_at <= date_trunc('hour', event_time) + INTERVAL 1 HOUR + INTERVAL 4 DAY)
+, hp AS (SELECT date_trunc('hour', event_time) AS hour, predicted FROM feed_predictions)
 SELECT hour, predicted, count(*)::BIGINT AS docs,
        count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY hour) AS share
 FROM hp GROUP BY hour, predicted

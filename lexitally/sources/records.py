@@ -51,7 +51,7 @@ def write_records(records: DataFrame, path: str, kind: str = "int", fmt: str = "
         records.select("record_key", value).write.mode("overwrite").parquet(path)
         return
     if fmt == "sequencefile":
-        if _exists(records.sparkSession, path):
+        if exists(records.sparkSession, path):
             raise FileExistsError(f"{path} exists; SequenceFile output needs a new folder")
         pairs = records.select("record_key", value).rdd.map(lambda r: (r[0], r[1]))
         if kind == "corpus":
@@ -61,7 +61,7 @@ def write_records(records: DataFrame, path: str, kind: str = "int", fmt: str = "
     raise ValueError(f"unknown record format {fmt!r}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -95,8 +95,9 @@ def corpus_records(records: DataFrame) -> DataFrame:
     )
 
 
-def unstorable_labels(labels: DataFrame, column: str = "label") -> Column:
-    return F.col(column).contains("@") | F.col(column).contains("/")
+def unstorable(label: Column) -> Column:
+    """Whether a compound key can't hold the label."""
+    return label.contains("@") | label.contains("/")
 
 
 def check_storable(counts: DataFrame, label_col: str = "label", count_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -104,7 +105,7 @@ def check_storable(counts: DataFrame, label_col: str = "label", count_cols: tupl
 
     The check is part of the plan, so it runs on the executors while the records are written.
     """
-    bad_label = F.col(label_col).contains("@") | F.col(label_col).contains("/")
+    bad_label = unstorable(F.col(label_col))
     out = counts.withColumn(
         label_col,
         F.when(
@@ -125,6 +126,12 @@ def check_storable(counts: DataFrame, label_col: str = "label", count_cols: tupl
     return out
 
 
+def check_all(*tables: DataFrame) -> None:
+    """Evaluates all rows of the tables without storing them, so that a bad one fails the job first."""
+    for table in tables:
+        table.write.format("noop").mode("overwrite").save()
+
+
 def model_records(doc_counts: DataFrame, term_counts: DataFrame, token_totals: DataFrame):
     """Model counts as the three record tables: documents (text values), terms and tokens (int)."""
     docs = check_storable(doc_counts, count_cols=("n_docs",)).select(

@@ -90,6 +90,8 @@ def _decoded_uri(uri: str) -> str:
 def infer_root(listing: DataFrame) -> str:
     """The tree root: the longest common directory of all paths, cut before a split directory.
 
+    A directory with a split right below it is the root, whatever the names above it.
+
     The lexicographically smallest and largest paths share exactly the prefix common to all
     paths, so a single two-value aggregate finds it.
     """
@@ -106,6 +108,8 @@ def infer_root(listing: DataFrame) -> str:
     if lo == hi:
         prefix = lo
     common = prefix[: prefix.rfind("/")] if "/" in prefix else ""
+    if all(path[len(common) + 1 :].split("/")[0] in SPLITS for path in (lo, hi)):
+        return common
     segments = common.split("/")
     for i in range(len(segments) - 1, 0, -1):
         if segments[i] in SPLITS:
