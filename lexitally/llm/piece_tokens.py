@@ -23,7 +23,7 @@ MARKED_WORD = re.compile(" ( *[^ ]*)")
 #: Unseen words segmented in one call.
 JOINED = 64
 #: Distinct words held by one Python worker before its table starts anew; bounds memory only.
-TABLE_WORDS = 500_000
+TABLE_WORDS = 250_000
 #: Texts whose words are looked up together.
 TEXTS = 256
 
@@ -80,7 +80,7 @@ class WordTable:
 
 @lru_cache(maxsize=2)
 def word_table(model_file: str) -> WordTable:
-    """The table of this Python process, kept between batches and tasks."""
+    """The table of this Python process; its words are kept between the batches of a task."""
     return WordTable(model_file)
 
 
@@ -96,6 +96,7 @@ def encode(text: Column | str, model_file: str) -> Column:
         for texts in batches:
             ids = [i for k in range(0, len(texts), TEXTS) for i in table.encode(texts[k : k + TEXTS].tolist())]
             yield pd.Series(ids, dtype=object)
+        table.words.clear()  # the worker may decode next, beside others that encode
 
     return ids_of(text)
 
