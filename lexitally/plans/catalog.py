@@ -14,6 +14,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.functions.text import Tokenizer
 from lexitally.operators import counts as C
 from lexitally.operators import duplicates as D
 from lexitally.operators import evaluation as E
@@ -212,6 +213,35 @@ def classify_packed_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return preds.select("doc_id", "actual", "predicted", "score")
 
 
+def classify_packed_corpus_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Classifies each distinct packed record once with the stored model, and counts its repeats.
+
+    Records are repeats if both key and body are the same bytes; a key with two bodies has two rows.
+    """
+    packed = _spread(table(spark, folder, "packed_corpus"), "record_key")
+    distinct = packed.groupBy("record_key", "body").agg(F.count("*").alias("records"))
+    named = distinct.withColumns({"packed_key": F.col("record_key"), "content_sha256": F.sha2("body", 256)})
+    docs = R.corpus_records(named).withColumnRenamed("label", "actual")
+    preds = J.classify(stored_model(spark, folder), docs, carry=("packed_key", "content_sha256", "actual", "records"))
+    return preds.select(F.col("packed_key").alias("record_key"), "content_sha256", "actual", "predicted", "score", "records")
+
+
+def term_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and class, how many tokens the stored model has never seen: a sign that it ages."""
+    files = listing(spark, folder)
+    docs = tree.documents(files, _root_of(spark, folder))
+    # The day of a UTC timestamp, whatever the session's time zone.
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("modification_time") / F.lit(86_400_000_000)).cast("int"))
+    counted = docs.select(day.alias("day"), "label", Tokenizer().kept(F.col("text")).alias("terms"))
+    totals = counted.groupBy("day", "label").agg(F.count("*").alias("docs"), F.sum(F.size("terms")).cast("bigint").alias("tokens"))
+    # Tokens are counted per day, class and term before the join, so a frequent term is no hot key.
+    terms = counted.select("day", "label", F.explode("terms").alias("term")).groupBy("day", "label", "term").count()
+    known = stored_model(spark, folder).term_counts.select("term").distinct()
+    unseen = terms.join(known, "term", "left_anti").groupBy("day", "label").agg(F.sum("count").alias("unseen"))
+    joined = totals.join(unseen, ["day", "label"], "left").withColumn("unseen", F.coalesce("unseen", F.lit(0)).cast("bigint"))
+    return joined.select("day", "label", "docs", "tokens", "unseen", F.try_divide("unseen", "tokens").alias("unseen_share"))
+
+
 def model_load_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Per class of the stored model: parsed counts and whether its tables agree."""
     return validate_records(
