@@ -111,3 +111,20 @@ def decode(ids: Column | str, model_file: str) -> Column:
             yield pd.Series(["" if s is None else model.decode(s.tolist()) for s in sequences], dtype=object)
 
     return text_of(ids)
+
+
+def round_trip(text: Column | str, model_file: str) -> Column:
+    """Struct of each text's ``ids`` and of the text ``decoded`` from them, as by both functions above.
+
+    One Python worker does both, so the ids needn't be sent back to another one.
+    """
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        table = word_table(model_file)
+        for texts in batches:
+            ids = [i for k in range(0, len(texts), TEXTS) for i in table.encode(texts[k : k + TEXTS].tolist())]
+            yield pd.DataFrame({"ids": ids, "decoded": [table.model.decode(i.tolist()) for i in ids]})
+        table.words.clear()
+
+    return both(text)

@@ -22,11 +22,11 @@ def tokenizer(name: str) -> str:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text decoded from them."""
-    from lexitally.llm.piece_tokens import decode, encode
+    from lexitally.llm.piece_tokens import round_trip
 
     model = tokenizer("piece_bpe_32k.model")
-    docs = table(spark, folder, "documents").select("doc_id", encode("text", model).alias("ids"))
-    return docs.select("doc_id", "ids", decode("ids", model).alias("decoded")).select(
+    docs = table(spark, folder, "documents").select("doc_id", round_trip("text", model).alias("coded"))
+    return docs.select("doc_id", "coded.ids", "coded.decoded").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
