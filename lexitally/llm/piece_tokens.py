@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
@@ -113,18 +113,21 @@ def decode(ids: Column | str, model_file: str) -> Column:
     return text_of(ids)
 
 
-def round_trip(text: Column | str, model_file: str) -> Column:
-    """Struct of each text's ``ids`` and of the text ``decoded`` from them, as by both functions above.
+def round_trip(docs: DataFrame, model_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id``, ``ids`` and the text ``decoded`` from them, as by both functions above; other columns are left out.
 
-    One Python worker does both, so the ids needn't be sent back to another one.
+    One Python worker does both and hands rows on in small slices, so its memory doesn't hold the ids of
+    a whole batch.
     """
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def both(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = word_table(model_file)
-        for texts in batches:
-            ids = [i for k in range(0, len(texts), TEXTS) for i in table.encode(texts[k : k + TEXTS].tolist())]
-            yield pd.DataFrame({"ids": ids, "decoded": [table.model.decode(i.tolist()) for i in ids]})
+        for batch in batches:
+            for k in range(0, len(batch), TEXTS):
+                part = batch.iloc[k : k + TEXTS]
+                ids = table.encode(part.text.tolist())
+                yield pd.DataFrame({"doc_id": part.doc_id.to_numpy(), "ids": ids, "decoded": [table.model.decode(i.tolist()) for i in ids]})
         table.words.clear()
 
-    return both(text)
+    return docs.mapInPandas(both, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string")

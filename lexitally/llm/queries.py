@@ -25,8 +25,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     from lexitally.llm.piece_tokens import round_trip
 
     model = tokenizer("piece_bpe_32k.model")
-    docs = table(spark, folder, "documents").select("doc_id", round_trip("text", model).alias("coded"))
-    return docs.select("doc_id", "coded.ids", "coded.decoded").select(
+    return round_trip(table(spark, folder, "documents"), model).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

@@ -21,8 +21,8 @@ def test_piece_ids_and_round_trip_equal_the_library(odd_docs):
         want = model.encode(text or "")
         assert got[i].ids == want, text
         assert got[i].back == model.decode(want)
-    both = odd_docs.select("doc_id", round_trip("text", PIECES).alias("c")).collect()
-    assert {r.doc_id: (r.c.ids, r.c.decoded) for r in both} == {i: (r.ids, r.back) for i, r in got.items()}
+    both = round_trip(odd_docs, PIECES).collect()
+    assert {r.doc_id: (r.ids, r.decoded) for r in both} == {i: (r.ids, r.back) for i, r in got.items()}
 
 
 def test_token_counts_equal_the_library(odd_docs):
