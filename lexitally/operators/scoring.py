@@ -5,12 +5,9 @@ With ``L(d)`` kept tokens in document ``d`` and ``tf`` the count of term ``t`` i
     score(d, c) = log10 prior(c) + sum_t tf * log10(max(n(c,t), 1) / T(c))
                 = log10 prior(c) - L(d) * log10 T(c) + sum_{t: n(c,t) > 1} tf * log10 n(c,t)
 
-because ``log10 1 = 0``. Scoring therefore joins each document's distinct terms only with the model
-rows where ``n > 1`` and adds one per-class base term. Both parts come from a single lookup table
-keyed by term: the base rows use keys that can never be tokens (``#<salt>``), spread over
-``BASE_SALTS`` keys so that the one base row of every document does not pile onto one join key.
-Token occurrences are joined as they are; the aggregate per (document, class) pre-sums them in
-each task before its shuffle.
+because ``log10 1 = 0``. Scoring therefore joins each document's terms only with the model rows where
+``n > 1`` and adds one base term per class. A model that fits a broadcast meets the token occurrences
+where they are; a larger one is joined by term with each document's distinct terms (``sum_scores``).
 Each scored document contributes one row per class, so the scores table is dense.
 """
 
@@ -18,51 +15,60 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lexitally.functions.text import Tokenizer
 from lexitally.plans.model import NaiveBayesModel
 
 BASE_SALTS = 64
-BROADCAST_ROW_LIMIT = 1_000_000
+#: Largest table that is broadcast, by its estimated size in memory.
+BROADCAST_BYTES = 128 << 20
 
 
-def small_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for a table whose counted size is at most ``limit`` rows; otherwise unchanged."""
-    return F.broadcast(df) if df.count() <= limit else df
+def table_size(df: DataFrame) -> tuple[int, int]:
+    """Rows of a table and the bytes that they take in memory, estimated from the lengths of its strings."""
+    strings = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if f.dataType == StringType()]
+    row = sum(strings, F.lit(32 + 8 * len(df.columns)))
+    return tuple(df.agg(F.count(F.lit(1)), F.coalesce(F.sum(row), F.lit(0))).first())
 
 
-def lookup_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """The model side of a join with document rows.
+def fits_broadcast(df: DataFrame) -> bool:
+    return table_size(df)[1] <= BROADCAST_BYTES
 
-    Broadcast when its counted size is at most ``limit`` rows. Otherwise it is marked as the
-    build side of a shuffled hash join, so the planner never broadcasts the document rows,
-    whose size it cannot estimate well after tokens are exploded.
-    """
-    return F.broadcast(df) if df.count() <= limit else df.hint("shuffle_hash")
 
+def small_broadcast(df: DataFrame) -> DataFrame:
+    """Broadcast hint for a table whose measured size allows it; otherwise unchanged."""
+    return F.broadcast(df) if fits_broadcast(df) else df
 
-def _salt_key(cols) -> Column:
-    return F.concat(F.lit("#"), F.pmod(F.xxhash64(*cols), F.lit(BASE_SALTS)).cast("string"))
 
+def lookup_side(df: DataFrame) -> DataFrame:
+    """The model side of a join with document rows.
 
-def _salted_classes(classes: DataFrame, *cols) -> DataFrame:
-    """The class rows repeated under every base key."""
-    keys = F.transform(F.sequence(F.lit(0), F.lit(BASE_SALTS - 1)), lambda s: F.concat(F.lit("#"), s.cast("string")))
-    return classes.select(F.explode(keys).alias("key"), *cols)
+    Broadcast when its measured size allows it. Otherwise it is marked as the build side of a
+    shuffled hash join, so the planner never broadcasts the document rows, whose size it cannot
+    estimate well after tokens are exploded.
+    """
+    return F.broadcast(df) if fits_broadcast(df) else df.hint("shuffle_hash")
+
+
+def _with_classes(rows: DataFrame, keys, classes: DataFrame, group=()) -> DataFrame:
+    """Every row beside every class (of its ``group``); should the classes be shuffled, a salt spreads the rows."""
+    salts = F.sequence(F.lit(0), F.lit(BASE_SALTS - 1))
+    salted = classes.withColumn("salt", F.explode(salts))
+    salt = F.pmod(F.xxhash64(*keys), F.lit(BASE_SALTS)).cast("int")
+    return rows.withColumn("salt", salt).join(lookup_side(salted), [*group, "salt"]).drop("salt")
 
 
 def doc_token_rows(docs: DataFrame, ids, tokenizer: Tokenizer) -> DataFrame:
-    """ids, key, tf: one row per kept token occurrence (tf = 1), plus one base row per document.
+    """ids, term, tf: one row per kept token occurrence (tf = 1), plus one base row per document.
 
-    The base row is keyed ``#<salt>`` and carries the document's number of kept tokens, so a
-    document without tokens still gets a score for every class.
+    The base row has a null term, which no token is, and carries the document's number of kept
+    tokens, so a document without tokens still gets a score for every class.
     """
     toks = tokenizer.kept(F.col("text"))
-    base = F.struct(_salt_key([F.col(c) for c in ids]).alias("term"), F.size(toks).cast("bigint").alias("tf"))
+    base = F.struct(F.lit(None).cast("string").alias("term"), F.size(toks).cast("bigint").alias("tf"))
     occurrences = F.transform(toks, lambda t: F.struct(t.alias("term"), F.lit(1).cast("bigint").alias("tf")))
-    return docs.select(*ids, F.explode(F.concat(F.array(base), occurrences)).alias("e")).select(
-        *ids, F.col("e.term").alias("key"), F.col("e.tf").alias("tf")
-    )
+    return docs.select(*ids, F.explode(F.concat(F.array(base), occurrences)).alias("e")).select(*ids, "e.term", "e.tf")
 
 
 def doc_term_frequencies(docs: DataFrame, ids, tokenizer: Tokenizer) -> DataFrame:
@@ -75,39 +81,62 @@ def doc_term_frequencies(docs: DataFrame, ids, tokenizer: Tokenizer) -> DataFram
 
 
 def score_lookup(model: NaiveBayesModel, laplace_vocabulary: int | None = None) -> DataFrame:
-    """key, label, a, b: a document row (key, tf) adds ``a + tf * b`` to the score of ``label``."""
-    classes = model.class_table()
+    """term, label, a, b: a document row (term, tf) adds ``a + tf * b`` to the score of ``label``.
+
+    The base row of a class has a null term.
+    """
     if laplace_vocabulary is None:
-        base = _salted_classes(
-            classes, "label", F.col("log_prior").alias("a"), (-F.col("log_tokens")).alias("b")
-        )
-        terms = model.term_counts.where(F.col("n") > 1).select(
-            F.col("term").alias("key"), "label", F.lit(0.0).alias("a"), F.log10("n").alias("b")
-        )
+        per_token, seen, weight = F.col("log_tokens"), F.col("n") > 1, F.log10("n")
     else:
-        v = F.lit(laplace_vocabulary)
-        base = _salted_classes(
-            classes, "label", F.col("log_prior").alias("a"), (-F.log10(F.col("n_tokens") + v)).alias("b")
-        )
-        terms = model.term_counts.where(F.col("n") > 0).select(
-            F.col("term").alias("key"), "label", F.lit(0.0).alias("a"), F.log10(F.col("n") + 1).alias("b")
-        )
+        per_token = F.log10(F.col("n_tokens") + F.lit(laplace_vocabulary))
+        seen, weight = F.col("n") > 0, F.log10(F.col("n") + 1)
+    base = model.class_table().select(
+        F.lit(None).cast("string").alias("term"), "label", F.col("log_prior").alias("a"), (-per_token).alias("b")
+    )
+    terms = model.term_counts.where(seen & F.col("term").isNotNull()).select("term", "label", F.lit(0.0).alias("a"), weight.alias("b"))
     # Terms of a class without documents have no base row and must not score.
     return base.unionByName(terms.join(model.doc_counts.select("label"), "label", "left_semi").select(*base.columns))
 
 
+def sum_scores(docs: DataFrame, ids, tokenizer: Tokenizer, lookup: DataFrame, group=()) -> DataFrame:
+    """ids, label, score: the sum of ``a + tf * b`` over a document's rows, for every class.
+
+    ``lookup`` is laid out as by :func:`score_lookup`. With ``group``, columns of both tables, each
+    document is scored by the lookup rows of its own group.
+    """
+    ids, group = list(ids), list(group)
+    if fits_broadcast(lookup):
+        renamed = lookup.withColumnsRenamed({g: f"lookup_{g}" for g in group}).withColumnRenamed("term", "lookup_term")
+        rows = doc_token_rows(docs, ids, tokenizer)
+        same = F.col("term").eqNullSafe(F.col("lookup_term"))
+        for g in group:
+            same &= F.col(g) == F.col(f"lookup_{g}")
+        return (
+            rows.join(F.broadcast(renamed), same)
+            .groupBy(*ids, "label")
+            .agg(F.sum(F.col("a") + F.col("tf") * F.col("b")).alias("score"))
+        )
+    # One lookup row per term holds its classes, so each distinct term of a document is sent twice:
+    # to its lookup row, and from there, with the classes still packed, to the document's total.
+    lengths = docs.select(*ids, F.size(tokenizer.kept(F.col("text"))).alias("length"))
+    classes = lookup.where("term is null").drop("term")
+    total = F.struct("label", (F.col("a") + F.col("length") * F.col("b")).alias("b"))
+    base = _with_classes(lengths, ids, classes, group).select(*ids, F.lit(1).cast("bigint").alias("tf"), F.array(total).alias("parts"))
+    terms = lookup.where("term is not null").groupBy(*group, "term").agg(F.collect_list(F.struct("label", "b")).alias("parts"))
+    met = doc_term_frequencies(docs, ids, tokenizer).join(terms.hint("shuffle_hash"), [*group, "term"])
+    parts = base.unionByName(met.select(*base.columns)).repartition(*ids)
+    return (
+        parts.select(*ids, "tf", F.inline("parts"))
+        .groupBy(*ids, "label")
+        .agg(F.sum(F.col("tf") * F.col("b")).alias("score"))
+    )
+
+
 def class_scores(
     model: NaiveBayesModel, docs: DataFrame, ids=("doc_id",), laplace_vocabulary: int | None = None
 ) -> DataFrame:
     """ids, label, score for every document and every class of the model."""
-    ids = list(ids)
-    rows = doc_token_rows(docs, ids, model.tokenizer)
-    lookup = lookup_side(score_lookup(model, laplace_vocabulary))
-    return (
-        rows.join(lookup, "key")
-        .groupBy(*ids, "label")
-        .agg(F.sum(F.col("a") + F.col("tf") * F.col("b")).alias("score"))
-    )
+    return sum_scores(docs, ids, model.tokenizer, score_lookup(model, laplace_vocabulary))
 
 
 def _rank_key() -> Column:
@@ -134,8 +163,8 @@ def predict(scores: DataFrame, ids=("doc_id",), ranks: DataFrame | None = None)
         return scores.groupBy(*ids).agg(best.alias("best")).select(
             *ids, F.col("best.label").alias("predicted"), F.col("best.score").alias("score")
         )
-    k = ranks.count()
-    ranks = F.broadcast(ranks) if k <= BROADCAST_ROW_LIMIT else ranks
+    k, size = table_size(ranks)
+    ranks = F.broadcast(ranks) if size <= BROADCAST_BYTES else ranks
     micro = F.round(_rank_key() * F.lit(1_000_000.0)).cast("decimal(38,0)")
     order = (micro * F.lit(k) + (F.lit(k - 1) - F.col("rank"))).cast("decimal(38,0)")
     best = scores.join(ranks, "label").groupBy(*ids).agg(
@@ -176,11 +205,8 @@ def term_likelihoods(term_counts: DataFrame, token_totals: DataFrame) -> DataFra
 def token_likelihoods(model: NaiveBayesModel, docs: DataFrame, ids=("doc_id",)) -> DataFrame:
     """ids, label, term, tf, seen, log_likelihood for every distinct document term and class."""
     ids = list(ids)
-    rows = doc_term_frequencies(docs, ids, model.tokenizer).withColumn(
-        "salt", _salt_key([F.col(c) for c in ids] + [F.col("term")])
-    )
-    classes = _salted_classes(model.class_table(), "label", "log_tokens").withColumnRenamed("key", "salt")
-    dense = rows.join(lookup_side(classes), "salt").select(*ids, "label", "term", "tf", "log_tokens")
+    rows = doc_term_frequencies(docs, ids, model.tokenizer)
+    dense = _with_classes(rows, [*ids, "term"], model.class_table().select("label", "log_tokens"))
     counts = lookup_side(model.term_counts.select("label", "term", "n"))
     return dense.join(counts, ["label", "term"], "left").select(
         *ids,

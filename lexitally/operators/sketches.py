@@ -2,17 +2,16 @@
 
 * Distinct terms per class: a theta sketch (exact while a class has fewer distinct terms than
   the sketch's nominal entries).
-* Heavy-hitter terms per class: mergeable Misra-Gries summaries. Every task keeps at most ``k``
-  counters per class; summaries add up and are cut back to ``k`` counters again. With ``D`` the
-  total decrement of a class, a counter ``s`` satisfies ``n - D <= s <= n`` and ``D <= T/(k+1)``,
-  so ``s + D`` never understates and overstates by at most ``T/(k+1)``.
+* Heavy-hitter terms per class: Spark's frequent-items sketch, whose size follows from the error
+  allowed. Every task keeps one sketch per class, and sketches merge.
 * Document-length quantiles: Spark's approximate percentile, which returns actual values.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import Tokenizer
@@ -38,64 +37,19 @@ def approx_length_quantiles(docs: DataFrame, qs=(0.5, 0.9, 0.99, 0.999), accurac
     )
 
 
-SUMMARY_SCHEMA = "label string, term string, c bigint, delta bigint, total bigint"
-
-
-def _partition_summaries(k: int):
-    """Per task: exact counts per (label, term) cut back to ``k`` counters per label.
-
-    Emits counter rows (term set) and one row per label with its decrement and token total.
-    """
-
-    def run(batches):
-        parts = [pdf.groupby(["label", "term"], sort=False).size() for pdf in batches if len(pdf)]
-        if not parts:
-            return
-        counts = pd.concat(parts).groupby(level=[0, 1], sort=False).sum().rename("c").reset_index()
-        counts = counts.sort_values(["label", "c"], ascending=[True, False], kind="stable")
-        counts["r"] = counts.groupby("label", sort=False).cumcount()
-        totals = counts.groupby("label", sort=False)["c"].sum()
-        cut = counts[counts["r"] == k].set_index("label")["c"]
-        counts["cut"] = counts["label"].map(cut).fillna(0).astype("int64")
-        kept = counts[counts["c"] > counts["cut"]]
-        yield pd.DataFrame(
-            {"label": kept["label"], "term": kept["term"], "c": (kept["c"] - kept["cut"]).astype("int64"), "delta": 0, "total": 0}
-        )
-        labels = totals.index
-        yield pd.DataFrame(
-            {
-                "label": labels,
-                "term": None,
-                "c": 0,
-                "delta": cut.reindex(labels).fillna(0).astype("int64").values,
-                "total": totals.astype("int64").values,
-            }
-        )
-
-    return run
-
-
 def approx_top_terms(train_docs: DataFrame, k: int = 1000, support: float = 0.01, tokenizer: Tokenizer = Tokenizer()) -> DataFrame:
-    """label, term, approx_n for terms whose upper bound reaches ``support`` of the class's tokens.
+    """label, term, approx_n for terms whose estimate reaches ``support`` of the class's tokens.
 
-    approx_n never understates a term's count and overstates it by at most T/(k+1).
+    approx_n never understates a term's count and overstates it by at most T/(k+1), with T the tokens of
+    the class. Every term with at least ``support * T`` occurrences is reported.
     """
+    # A sketch with room for m terms errs by at most 3.5 T/m and lists terms above twice its error;
+    # three quarters of its room are tracked.
+    room = 3.5 * max(k + 1, 2 / support)
+    tracked = math.ceil(0.75 * room)
     tokens = train_docs.select("label", F.explode(tokenizer.kept(F.col("text"))).alias("term"))
-    partial = tokens.mapInPandas(_partition_summaries(k), SUMMARY_SCHEMA)
-    per_class = partial.where(F.col("term").isNull()).groupBy("label").agg(
-        F.sum("delta").alias("delta"), F.sum("total").alias("total")
-    )
-    merged = partial.where(F.col("term").isNotNull()).groupBy("label", "term").agg(F.sum("c").alias("c"))
-    w = Window.partitionBy("label").orderBy(F.col("c").desc())
-    ranked = merged.withColumn("r", F.row_number().over(w))
-    cut = ranked.where(F.col("r") == k + 1).select("label", F.col("c").alias("cut"))
-    final = (
-        ranked.join(cut, "label", "left")
-        .withColumn("cut", F.coalesce("cut", F.lit(0)))
-        .where(F.col("c") > F.col("cut"))
-        .join(per_class, "label")
+    per_class = tokens.groupBy("label").agg(
+        F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(term, {tracked}, {tracked})").alias("top")
     )
-    bound = F.col("delta") + F.col("cut")
-    return final.select(
-        "label", "term", (F.col("c") - F.col("cut") + bound).cast("bigint").alias("approx_n"), "total"
-    ).where(F.col("approx_n") >= F.lit(support) * F.col("total")).drop("total")
+    found = per_class.select("label", "total", F.inline("top").alias("term", "approx_n"))
+    return found.where(F.col("approx_n") >= F.lit(support) * F.col("total")).drop("total")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import Tokenizer
-from lexitally.operators.scoring import BASE_SALTS, doc_token_rows, lookup_side, predict
+from lexitally.operators.scoring import predict, sum_scores
 
 
 def fold_of_name(file_name, folds: int = 5):
@@ -55,21 +55,15 @@ def cross_validate(train_docs: DataFrame, folds: int = 5, tokenizer: Tokenizer =
     classes = classes.select(
         "fold", "label", F.log10(F.col("d") / total_d).alias("a"), (-F.log10("t")).alias("b")
     )
-    salts = F.transform(F.sequence(F.lit(0), F.lit(BASE_SALTS - 1)), lambda s: F.concat(F.lit("#"), s.cast("string")))
-    base = classes.select("fold", F.explode(salts).alias("key"), "label", "a", "b")
+    base = classes.select("fold", F.lit(None).cast("string").alias("term"), "label", "a", "b")
     terms = held_out(fold_terms, ["label", "term"], "n").where(F.col("n") > 1)
     terms = terms.join(classes.select("fold", "label"), ["fold", "label"], "left_semi").select(
-        "fold", F.col("term").alias("key"), "label", F.lit(0.0).alias("a"), F.log10("n").alias("b")
+        "fold", "term", "label", F.lit(0.0).alias("a"), F.log10("n").alias("b")
     )
-    lookup = lookup_side(base.unionByName(terms).checkpoint(eager=True))
+    lookup = base.unionByName(terms).checkpoint()
 
     ids = ["fold", "doc_id", "actual"]
-    rows = doc_token_rows(docs.withColumnRenamed("label", "actual"), ids, tokenizer)
-    scores = (
-        rows.join(lookup, ["fold", "key"])
-        .groupBy(*ids, "label")
-        .agg(F.sum(F.col("a") + F.col("tf") * F.col("b")).alias("score"))
-    )
+    scores = sum_scores(docs.withColumnRenamed("label", "actual"), ids, tokenizer, lookup, group=["fold"])
     preds = predict(scores, ids)
     per_fold = preds.groupBy("fold").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_scored"),

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from helpers import rows_of
-from lexitally.functions.text import STOP_WORDS
+from lexitally.functions.text import STOP_WORDS, Tokenizer
 from lexitally.operators import counts as C
 from lexitally.operators import scoring as S
 from lexitally.plans import catalog
@@ -38,15 +38,45 @@ def test_counts_scan_prunes_columns(spark, data_root):
     assert "ReadSchema: struct<path:string>" in plan
 
 
-def test_same_predictions_without_automatic_broadcast(spark, data_root):
-    folder = str(data_root / "sf0.001")
-    a = rows_of(catalog.predict(spark, folder))
+@pytest.fixture()
+def no_broadcast(spark, monkeypatch):
+    """Models count as too large to broadcast, and Spark broadcasts nothing by itself."""
+    monkeypatch.setattr(S, "BROADCAST_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        b = rows_of(catalog.predict(spark, folder))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert a == b
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_large_model_is_joined_by_term_and_scores_the_same(spark, data_root, request):
+    folder = str(data_root / "sf0.001")
+    small = {(r.doc_id, r.label): r.score for r in catalog.class_scores(spark, folder).collect()}
+    folds = rows_of(catalog.cross_validation(spark, folder))
+    predicted = {r.doc_id: r.predicted for r in catalog.predict(spark, folder).collect()}
+    request.getfixturevalue("no_broadcast")
+    scores = catalog.class_scores(spark, folder)
+    plan = plan_text(scores)
+    assert "ShuffledHashJoin [term" in plan and "BroadcastHashJoin" not in plan
+    large = {(r.doc_id, r.label): r.score for r in scores.collect()}
+    assert large == pytest.approx(small)
+    assert rows_of(catalog.cross_validation(spark, folder)) == folds
+    assert {r.doc_id: r.predicted for r in catalog.predict(spark, folder).collect()} == predicted
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_tokens_of_any_form_score_as_terms(spark, large, request):
+    if large:
+        request.getfixturevalue("no_broadcast")
+    train = spark.createDataFrame([("x", "#5 #5 #5 #7"), ("y", "#7 #7")], "label string, text string")
+    docs = spark.createDataFrame([("d", "#5 #7 #9"), ("e", None)], "doc_id string, text string")
+    model = fit(train, Tokenizer(pattern="#[0-9]+"))
+    got = {(r.doc_id, r.label): r.score for r in S.class_scores(model, docs).collect()}
+    half = math.log10(1 / 2)
+    assert got == pytest.approx({
+        ("d", "x"): half + math.log10(3 / 4 * 1 / 4 * 1 / 4),
+        ("d", "y"): half + math.log10(1 / 2 * 2 / 2 * 1 / 2),
+        ("e", "x"): half,
+        ("e", "y"): half,
+    })
 
 
 def test_priors_and_likelihoods_sum_to_one(spark, data_root):
