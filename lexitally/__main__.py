@@ -1,6 +1,7 @@
 """Command line: run one named job over a folder of tables and store its result.
 
     python -m lexitally JOB FOLDER OUTPUT      # e.g. train_and_classify /data/wire /data/out/preds
+    python -m lexitally classify_tree ROOT OUTPUT   # trains on ROOT/train, classifies ROOT/test
     python -m lexitally --list                 # the available jobs
 """
 
@@ -11,6 +12,10 @@ import inspect
 import sys
 
 from lexitally.plans import catalog
+from lexitally.plans.jobs import train_and_classify
+from lexitally.sources.tree import scan_tree
+
+TREE_JOB = "classify_tree"
 
 INTERNAL = {"table", "listing", "documents", "train_docs", "test_docs", "trained_model", "stored_model", "feed"}
 
@@ -33,14 +38,18 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     table = jobs()
     if args.list or not args.job:
+        print(f"{TREE_JOB:30s} Stores the packed corpora, model and predictions of a directory of documents.")
         for name, fn in sorted(table.items()):
             print(f"{name:30s} {(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")
         return 0
-    if args.job not in table or not args.folder or not args.output:
-        parser.error("give a job from --list, a folder of tables and an output path")
+    if args.job not in {TREE_JOB, *table} or not args.folder or not args.output:
+        parser.error("give a job from --list, a folder to read and an output path")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"lexitally-{args.job}").getOrCreate()
+    if args.job == TREE_JOB:
+        train_and_classify(scan_tree(spark, args.folder), args.output)
+        return 0
     table[args.job](spark, args.folder).write.mode("overwrite").parquet(args.output)
     return 0
 

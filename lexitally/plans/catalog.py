@@ -3,8 +3,9 @@
 The folder holds ``corpus_files`` (the listing of a document tree), ``packed_corpus`` (records
 of an earlier packing run), ``doc_feed`` (documents arriving as messages) and the stored model
 ``model_doc_counts``, ``model_term_counts`` and ``model_token_counts``, each as
-``<name>.parquet``. Jobs that store results write below a fresh folder of the session's
-checkpoint directory and return what they stored, read back.
+``<name>.parquet``. Jobs that store results write to the folder ``out``, replacing what an earlier
+run stored there, and return it read back; streams resume from the checkpoint that they keep in it.
+Without ``out`` each run takes a fresh folder of the session's checkpoint directory.
 """
 
 from __future__ import annotations
@@ -168,30 +169,30 @@ def predict(spark: SparkSession, folder: str) -> DataFrame:
 # ---- stored jobs ----------------------------------------------------------------------------
 
 
-def train_and_classify(spark: SparkSession, folder: str) -> DataFrame:
+def train_and_classify(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Packs both trees, trains and stores the model, classifies and stores the test predictions."""
-    out = run_dir(spark, "train_and_classify")
+    out = out or run_dir(spark, "train_and_classify")
     preds = J.train_and_classify(listing(spark, folder), out, _root_of(spark, folder))
     return preds.select("doc_id", "actual", "predicted", "score")
 
 
-def corpus_compact(spark: SparkSession, folder: str) -> DataFrame:
+def corpus_compact(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Packs the training and test trees into two stored corpora and returns both."""
-    out = run_dir(spark, "corpus_compact")
+    out = out or run_dir(spark, "corpus_compact")
     paths = J.compact_corpus(documents(spark, folder), out)
     return J.read_corpus(spark, paths["train"]).unionByName(J.read_corpus(spark, paths["test"]))
 
 
-def train_model(spark: SparkSession, folder: str) -> DataFrame:
+def train_model(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Trains and stores the three count tables; returns documents, tokens and terms per class."""
-    out = run_dir(spark, "train_model")
+    out = out or run_dir(spark, "train_model")
     model = J.train_and_store(train_docs(spark, folder), out)
     return J.model_summary(model)
 
 
-def classify_with_stored_model(spark: SparkSession, folder: str) -> DataFrame:
+def classify_with_stored_model(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Classifies the test tree with the stored model and stores the predictions."""
-    out = run_dir(spark, "classify_with_stored_model")
+    out = out or run_dir(spark, "classify_with_stored_model")
     preds = J.classify(stored_model(spark, folder), test_docs(spark, folder))
     stored = J.write_predictions(preds, f"{out}/predictions")
     return stored.select("doc_id", "actual", "predicted", "score")
@@ -251,20 +252,20 @@ def model_load_validate(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+def model_roundtrip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stores a trained model and returns its term counts read back with explicit schemas."""
-    out = run_dir(spark, "model_roundtrip")
+    out = out or run_dir(spark, "model_roundtrip")
     trained_model(spark, folder).save(out)
     return NaiveBayesModel.load(spark, out).term_counts
 
 
-def sequencefile_write(spark: SparkSession, folder: str, exclude_unstorable: bool = False) -> DataFrame:
+def sequencefile_write(spark: SparkSession, folder: str, exclude_unstorable: bool = False, out: str | None = None) -> DataFrame:
     """Writes the trained counts as records; a class that a compound key can't hold fails the job.
 
     So does a count beyond 32 bits. All records are checked before any is written. With
     ``exclude_unstorable`` such classes are left out instead.
     """
-    out = run_dir(spark, "sequencefile_write")
+    out = out or run_dir(spark, "sequencefile_write")
     docs = train_docs(spark, folder)
     if exclude_unstorable:
         docs = docs.where(~R.unstorable(F.col("label")))
@@ -282,9 +283,9 @@ def sequencefile_write_storable(spark: SparkSession, folder: str) -> DataFrame:
     return sequencefile_write(spark, folder, exclude_unstorable=True)
 
 
-def predictions_write(spark: SparkSession, folder: str) -> DataFrame:
+def predictions_write(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stores the predictions as key/value records and returns them read back."""
-    out = run_dir(spark, "predictions_write")
+    out = out or run_dir(spark, "predictions_write")
     preds = J.classify(trained_model(spark, folder), test_docs(spark, folder))
     R.write_records(R.prediction_records(preds), f"{out}/predictions", "text")
     return R.read_records(spark, f"{out}/predictions", "text")
@@ -379,9 +380,9 @@ def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
     return P.corpus_profile(documents(spark, folder))
 
 
-def corpus_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def corpus_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Writes the quarantine list beside a freshly packed corpus and returns it."""
-    out = run_dir(spark, "corpus_quarantine")
+    out = out or run_dir(spark, "corpus_quarantine")
     found = tree.quarantine(listing(spark, folder), _root_of(spark, folder))
     J.compact_corpus(documents(spark, folder), f"{out}/corpus")
     found.write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -478,9 +479,9 @@ def near_duplicate_pairs(spark: SparkSession, folder: str) -> DataFrame:
 # ---- maintenance ---------------------------------------------------------------------------------
 
 
-def corpus_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def corpus_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Merges the training tree into the packed corpus and writes the result as new records."""
-    out = run_dir(spark, "corpus_upsert")
+    out = out or run_dir(spark, "corpus_upsert")
     merged = M.upsert_corpus(table(spark, folder, "packed_corpus"), train_docs(spark, folder))
     merged.write.mode("overwrite").parquet(f"{out}/merged")
     stored = spark.read.parquet(f"{out}/merged")
@@ -489,9 +490,9 @@ def corpus_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
-def model_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
+def model_incremental_update(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Adds the training tree's counts to the stored model and stores the sum as a new version."""
-    out = run_dir(spark, "model_incremental_update")
+    out = out or run_dir(spark, "model_incremental_update")
     updated = stored_model(spark, folder).add(fit(train_docs(spark, folder)))
     M.save_version(updated, out)
     return M.combined_counts(M.load_current(spark, out))
@@ -515,9 +516,9 @@ def _fixed_model(spark: SparkSession, folder: str):
     return stored_model(spark, folder).materialize()
 
 
-def _stream_feed(spark: SparkSession, folder: str, job, name: str, versions: bool = False):
+def _stream_feed(spark: SparkSession, folder: str, job, name: str, versions: bool = False, out: str | None = None):
     """Runs a feed stream to the end; with ``versions`` the sink sees current-version changes."""
-    out = run_dir(spark, name)
+    out = out or run_dir(spark, name)
     source = stream_files(spark, folder, FD.FEED_SCHEMA, glob="doc_feed.parquet")
     sink = job(f"{out}/log")
     stream = SF.current_version_changes(source) if versions else source
@@ -525,63 +526,63 @@ def _stream_feed(spark: SparkSession, folder: str, job, name: str, versions: boo
     return sink
 
 
-def ingest_tree_stream(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_tree_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Packs training files as they arrive, exactly once across restarts."""
     root = _root_of(spark, folder)
-    out = run_dir(spark, "ingest_tree_stream")
+    out = out or run_dir(spark, "ingest_tree_stream")
     sink = ST.IngestTree(root, f"{out}/packed")
     run_to_end(stream_files(spark, folder, LISTING_SCHEMA, glob="corpus_files.parquet"), sink, f"{out}/checkpoint")
     return sink.result(spark)
 
 
-def classify_files_stream(spark: SparkSession, folder: str) -> DataFrame:
+def classify_files_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Classifies test files as they arrive with the stored model."""
     root = _root_of(spark, folder)
-    out = run_dir(spark, "classify_files_stream")
-    sink = ST.ClassifyFiles(root, stored_model(spark, folder), f"{out}/predictions")
+    out = out or run_dir(spark, "classify_files_stream")
+    sink = ST.ClassifyFiles(root, _fixed_model(spark, folder), f"{out}/predictions")
     run_to_end(stream_files(spark, folder, LISTING_SCHEMA, glob="corpus_files.parquet"), sink, f"{out}/checkpoint")
     return sink.result(spark)
 
 
-def tree_class_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
+def tree_class_volume_daily(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Files, bytes and empty files per day, split and class, updated as files arrive."""
     root = _root_of(spark, folder)
-    out = run_dir(spark, "tree_class_volume_daily")
+    out = out or run_dir(spark, "tree_class_volume_daily")
     sink = ST.DailyVolume(root, f"{out}/volume")
     source = stream_files(spark, folder, LISTING_SCHEMA, glob="corpus_files.parquet")
     run_to_end(sink.totals(source), sink, f"{out}/checkpoint", output_mode="update")
     return sink.result(spark)
 
 
-def vocabulary_by_day(spark: SparkSession, folder: str) -> DataFrame:
+def vocabulary_by_day(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """New and total training terms per day, updated as files arrive."""
     root = _root_of(spark, folder)
-    out = run_dir(spark, "vocabulary_by_day")
+    out = out or run_dir(spark, "vocabulary_by_day")
     sink = ST.VocabularyByDay(root, f"{out}/vocabulary")
     run_to_end(stream_files(spark, folder, LISTING_SCHEMA, glob="corpus_files.parquet"), sink, f"{out}/checkpoint")
     return sink.result(spark)
 
 
-def feed_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+def feed_arrival_lag(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Messages, distinct documents, redeliveries, late messages and largest lag per event hour."""
-    return _stream_feed(spark, folder, SF.ArrivalLag, "feed_arrival_lag").result(spark)
+    return _stream_feed(spark, folder, SF.ArrivalLag, "feed_arrival_lag", out=out).result(spark)
 
 
-def classify_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+def classify_feed_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Classifies unlabelled feed documents as they arrive, keeping each document's current version."""
     model = _fixed_model(spark, folder)
-    return _stream_feed(spark, folder, lambda out: SF.ClassifyFeed(model, out), "classify_feed_stream", True).result(spark)
+    return _stream_feed(spark, folder, lambda log: SF.ClassifyFeed(model, log), "classify_feed_stream", True, out=out).result(spark)
 
 
-def feed_predictions_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def feed_predictions_hourly(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Per event hour, the share of each predicted class among current unlabelled documents."""
     model = _fixed_model(spark, folder)
-    return _stream_feed(spark, folder, lambda out: SF.ClassifyFeed(model, out), "feed_predictions_hourly", True).hourly(spark)
+    return _stream_feed(spark, folder, lambda log: SF.ClassifyFeed(model, log), "feed_predictions_hourly", True, out=out).hourly(spark)
 
 
-def train_from_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+def train_from_feed_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Running per-class term counts from labelled feed documents."""
-    return _stream_feed(spark, folder, SF.TrainFromFeed, "train_from_feed_stream", True).result(spark)
+    return _stream_feed(spark, folder, SF.TrainFromFeed, "train_from_feed_stream", True, out=out).result(spark)
 
 
 def label_from_path(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,56 +35,35 @@ def scan_tree(spark: SparkSession, root: str) -> DataFrame:
     document. The file index Spark builds for the scan (``inputFiles``) does list it, so those
     paths are added back with empty content and their real modification time.
     """
-    found = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(
-            F.col("path"),
-            F.col("modificationTime").alias("modification_time"),
-            F.col("length"),
-            F.col("content"),
-        )
-    )
-    listed = _listed_files(spark, root)
-    if listed is None:
-        return found
-    missing = listed.join(found.select("path"), "path", "left_anti")
-    empty = missing.where(F.col("length") == 0).select(
-        "path", "modification_time", "length", F.lit(b"").cast("binary").alias("content")
+    source = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    found = source.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
+    missing = _listed_paths(source).join(found.select("path"), "path", "left_anti")
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    empty = []
+    for row in missing.toLocalIterator():
+        path = jvm.org.apache.hadoop.fs.Path(row.path)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        if status.getLen() == 0:
+            empty.append((row.path, status.getModificationTime()))
+    rows = spark.createDataFrame(empty, "path string, mtime_ms bigint").select(
+        "path",
+        F.timestamp_millis("mtime_ms").alias("modification_time"),
+        F.lit(0).cast("bigint").alias("length"),
+        F.lit(b"").alias("content"),
     )
-    return found.unionByName(empty)
+    return found.unionByName(rows)
 
 
-def _listed_files(spark: SparkSession, root: str) -> DataFrame | None:
-    """All files below ``root`` (hidden names excluded, as Spark's file index does), with sizes."""
+def _listed_paths(source: DataFrame) -> DataFrame:
+    """``path`` of every file in the index of a file scan, written as the scan's own column has it."""
+    spark = source.sparkSession
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(conf)
-    if not fs.exists(base):
-        return None
-    rows = []
-    it = fs.listFiles(base, True)
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if name.startswith("_") or name.startswith("."):
-            continue
-        rows.append((_decoded_uri(st.getPath().toUri().toString()), st.getLen(), st.getModificationTime()))
-    schema = "path string, length bigint, mtime_ms bigint"
-    df = spark.createDataFrame(rows, schema)
-    return df.select(
-        "path", "length", F.timestamp_millis("mtime_ms").alias("modification_time")
-    )
-
-
-def _decoded_uri(uri: str) -> str:
-    from urllib.parse import unquote
-
-    if uri.startswith("file:///"):
-        uri = "file:/" + uri[len("file:///") :]
-    return unquote(uri)
+    # The list goes from Spark's index into a table without passing through Python.
+    files = jvm.scala.Predef.genericWrapArray(source._jdf.inputFiles()).toList()
+    uris = DataFrame(spark._jsparkSession.createDataset(files, jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
+    uri = F.regexp_replace("value", "^file:///", "file:/")
+    # Paths are percent-encoded only; a plus sign is itself.
+    return uris.select(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("path"))
 
 
 def infer_root(listing: DataFrame) -> str:

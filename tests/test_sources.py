@@ -47,6 +47,29 @@ def test_directory_tree_documents(spark, scratch):
     assert counts == [("x", 2), ("y z", 1)]
 
 
+def test_empty_files_with_odd_names_are_found_once(spark, scratch):
+    folder = os.path.join(scratch, "tree", "train", "a+b %41")
+    os.makedirs(folder)
+    names = ["1+1.txt", "50%25.txt", "sp ace.txt", "é.txt", "full.txt"]
+    for name in names:
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(b"word" if name == "full.txt" else b"")
+    found = tree.scan_tree(spark, os.path.join(scratch, "tree")).collect()
+    assert sorted(r.path.rsplit("/", 1)[1] for r in found) == sorted(names)
+    assert {r.path.rsplit("/", 1)[0] for r in found} == {f"file:{folder}"}
+    assert all(r.modification_time is not None and r.length == len(r.content) for r in found)
+
+
+def test_command_classifies_a_directory(spark, scratch):
+    from lexitally.__main__ import main
+
+    root = os.path.join(scratch, "tree")
+    make_tree(root)
+    for _ in range(2):  # the second run replaces the first one's output
+        assert main(["classify_tree", root, f"{scratch}/out"]) == 0
+        assert rows_of(spark.read.parquet(f"{scratch}/out/predictions").select("doc_id", "actual")) == [("x/2.txt", "x")]
+
+
 def test_compacting_twice_replaces_output(spark, scratch):
     root = os.path.join(scratch, "tree")
     make_tree(root)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from helpers import rows_of
 from lexitally.plans import catalog
 from lexitally.plans import jobs as J
-from lexitally.plans.model import fit
+from lexitally.plans.model import NaiveBayesModel, fit
 from lexitally.operators import scoring as S
 from lexitally.sources import feed as FD
 from lexitally.sources import tree
@@ -119,3 +119,21 @@ def test_files_stream_matches_stored_model_job(spark, folder, scratch):
     run_in_two_sessions(spark, listing, LISTING, sink, scratch, parts=3)
     want = J.classify(model, J.test_docs_with_actual(tree.documents(listing, root)), carry=("actual",))
     assert rows_of(sink.result(spark)) == rows_of(want.select("doc_id", "actual", "predicted", "score"))
+
+
+def test_a_stream_run_again_to_the_same_folder_resumes(spark, folder, scratch):
+    first = rows_of(catalog.ingest_tree_stream(spark, folder, out=f"{scratch}/s"))
+    batches = os.listdir(f"{scratch}/s/packed")
+    assert rows_of(catalog.ingest_tree_stream(spark, folder, out=f"{scratch}/s")) == first
+    assert os.listdir(f"{scratch}/s/packed") == batches
+
+
+def test_predictions_of_a_running_stream_keep_their_model(spark, folder, scratch, monkeypatch):
+    want = rows_of(catalog.classify_files_stream(spark, folder))
+    path, root = f"{scratch}/model", tree.infer_root(catalog.table(spark, folder, "corpus_files"))
+    catalog.stored_model(spark, folder).save(path)
+    monkeypatch.setattr(catalog, "stored_model", lambda *_: NaiveBayesModel.load(spark, path))
+    sink = ST.ClassifyFiles(root, catalog._fixed_model(spark, folder), f"{scratch}/out")
+    fit(spark.createDataFrame([("other", "word")], "label string, text string")).save(path)
+    run_to_end(stream_files(spark, folder, LISTING, glob="corpus_files.parquet"), sink, f"{scratch}/checkpoint")
+    assert rows_of(sink.result(spark)) == want
