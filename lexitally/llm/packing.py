@@ -1,6 +1,7 @@
 """Packing documents into training windows, next to the documents they resemble.
 
-Documents are taken in shards. Each shard has an inverted index with BM25 weights, whose document
+All documents are first dealt anew by their terms, so that similar ones come together wherever they were
+stored, and then taken in shards. Each shard has an inverted index with BM25 weights, whose document
 frequencies are those of the whole corpus. A seed document opens a window; its nearest unused
 neighbours fill the rest, best first among those that still fit. When none fits, the best one is cut, and
 what is left of it opens the next window as the new seed. So all windows are full but for the last of each
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -19,13 +21,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.llm.vector_search import halve
 from lexitally.plans.workspace import run_dir
 
 #: How byte-level BPE splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-#: Documents and tokens of one shard of the index, at which it is closed.
-SHARD_DOCUMENTS, SHARD_TOKENS = 512, 1 << 22
+#: Documents that a group of similar ones has on average.
+GROUP_DOCUMENTS = 512
+#: Documents and tokens of one shard of the index, at which it is closed within a group.
+SHARD_DOCUMENTS, SHARD_TOKENS = 1024, 1 << 22
+#: Length of the vectors that stand for documents when they are grouped, and how many of them are sampled.
+DIRECTIONS, SAMPLE = 64, 20_000
 #: The usual BM25 parameters: saturation of repeated terms and weight of the length.
 K1, B = 1.2, 0.75
 PIECES = "doc_id {id}, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
@@ -48,18 +55,21 @@ def token_ids(text: str | None, rank_file: str) -> np.ndarray:
 
 
 def tokenize(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Stores the ids of ``doc_id`` and ``text`` rows once, for all later steps.
+    """Stores the ids of ``doc_id`` and ``text`` rows once, for all later steps, and a number for each row.
 
     Ids take two bytes each where the vocabulary allows it.
     """
     small = _id_type(rank_file)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch.doc_id, "ids": [token_ids(t, rank_file).astype(small).tobytes() for t in batch.text]})
+            ids = [token_ids(t, rank_file).astype(small).tobytes() for t in batch.text]
+            yield pd.DataFrame({"doc_id": batch.doc_id, "row": np.arange(row, row + len(batch)), "ids": ids})
+            row += len(batch)
 
     path = run_dir(docs.sparkSession, "token-ids")
-    docs.mapInPandas(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary").write.parquet(path)
+    docs.mapInPandas(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row bigint, ids binary").write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -86,6 +96,69 @@ def document_frequencies(tokens: DataFrame, rank_file: str) -> np.ndarray:
     return total
 
 
+@lru_cache(maxsize=1)
+def _directions(terms: int) -> np.ndarray:
+    return np.random.default_rng(0).normal(size=(terms, DIRECTIONS)).astype(np.float32)
+
+
+def sketch(ids: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """A short vector for a document; those of documents with the same rare terms are close."""
+    terms, often = np.unique(ids, return_counts=True)
+    return (idf[terms] ** 2 * often / len(ids)) @ _directions(len(idf))[terms]
+
+
+@dataclass
+class Order:
+    """An order of all documents that keeps similar ones together, learnt from the sketches of a sample."""
+
+    centroids: np.ndarray
+    keys: np.ndarray
+
+    @classmethod
+    def over(cls, sketches: np.ndarray, groups: int) -> Order:
+        order = cls(np.array(halve(sketches, groups)), np.empty(0))
+        order.keys = np.sort([order.key(s) for s in sketches])
+        return order
+
+    def key(self, vector: np.ndarray) -> float:
+        """The group with the nearest centroid, and as a fraction the place along one direction within it."""
+        group = ((self.centroids - vector) ** 2).sum(axis=1).argmin()
+        return float(group + 0.5 + np.arctan(vector[0]) / np.pi)
+
+    def part(self, key: float, draw: float, parts: int) -> int:
+        """Which of ``parts`` about equal parts has the key; ``draw``, from 0 to 1, spreads many equal keys."""
+        first, last = np.searchsorted(self.keys, key), np.searchsorted(self.keys, key, "right")
+        return min(int((first + draw * (last - first)) * parts / len(self.keys)), parts - 1)
+
+
+def bring_together(tokens: DataFrame, rank_file: str, idf: np.ndarray, count: int) -> DataFrame:
+    """Deals all stored documents anew, so that similar ones follow each other: doc_id, row, group, ids."""
+    small = _id_type(rank_file)
+    draw = F.pmod(F.xxhash64("row"), F.lit(1_000_000)) / 1e6
+
+    def sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"row": batch.row, "vector": [sketch(np.frombuffer(b, small), idf).tobytes() for b in batch.ids]})
+
+    drawn = tokens.where(draw < SAMPLE / count).select("row", "ids").mapInPandas(sketches, "row bigint, vector binary").toPandas()
+    points = np.array([np.frombuffer(v) for v in drawn.sort_values("row").vector]).reshape(-1, DIRECTIONS)
+    if not len(points):
+        points = np.zeros((1, DIRECTIONS))
+    # A group needs a few sampled documents; larger ones are searched in the order of their keys.
+    order = Order.over(points, max(1, min(count // GROUP_DOCUMENTS, len(points) // 8)))
+    parts = max(1, min(int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // GROUP_DOCUMENTS))
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys = [order.key(sketch(np.frombuffer(b, small), idf)) for b in batch.ids]
+            yield batch.assign(key=keys, part=[order.part(k, d, parts) for k, d in zip(keys, batch.draw)]).drop(columns="draw")
+
+    kind = tokens.schema["doc_id"].dataType.simpleString()
+    placed = tokens.withColumn("draw", draw).mapInPandas(place, f"doc_id {kind}, row bigint, ids binary, key double, part int")
+    dealt = placed.repartitionById(parts, F.col("part")).sortWithinPartitions("key", "row")
+    return dealt.select("doc_id", "row", F.floor("key").alias("group"), "ids")
+
+
 class Index:
     """BM25 inverted index of one shard; terms are token ids."""
 
@@ -96,17 +169,27 @@ class Index:
         owner = np.repeat(np.arange(len(documents)), [len(t) for t, _ in self.terms])
         length = np.array([len(d) for d in documents])[owner]
         weight = idf[term] * often * (K1 + 1) / (often + K1 * (1 - B + B * length / mean_length))
+        self.size = len(documents)
+        # Terms of more than a quarter of the documents have a full row of weights, which is faster to add.
+        common = np.flatnonzero(np.bincount(term, minlength=len(idf)) * 4 > self.size)
+        self.row = np.full(len(idf), -1)
+        self.row[common] = np.arange(len(common))
+        self.full = np.zeros((len(common), self.size))
+        row = self.row[term]
+        self.full[row[row >= 0], owner[row >= 0]] = weight[row >= 0]
+        term, owner, weight = term[row < 0], owner[row < 0], weight[row < 0]
         order = np.argsort(term, kind="stable")
         self.owner, self.weight = owner[order], weight[order]
         self.starts = np.append(0, np.cumsum(np.bincount(term, minlength=len(idf))))
-        self.size = len(documents)
 
     def scores(self, document: int) -> np.ndarray:
         """Score of every document of the shard for the terms of one of them."""
         terms = self.terms[document][0]
+        row = self.row[terms]
+        terms = terms[row < 0]
         starts, sizes = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
         at = np.repeat(starts - np.append(0, np.cumsum(sizes)[:-1]), sizes) + np.arange(sizes.sum())
-        return np.bincount(self.owner[at], self.weight[at], self.size)
+        return self.full[row[row >= 0]].sum(axis=0) + np.bincount(self.owner[at], self.weight[at], self.size)
 
 
 class Windows:
@@ -180,8 +263,8 @@ def pack(docs: DataFrame, rank_file: str, doc_id: str = "doc_id", text: str = "t
     One row per piece: the document, where the piece starts in it, its length, the document's tokens with
     the closing id 0, the sequence and the offset there, and the ids as little-endian 32-bit integers.
     Each token of each document lies in exactly one piece. A null text is empty and still has its closing
-    id; rows with null or repeated ids are packed like others. Other columns are left out. Each
-    partition of the stored ids is packed by itself, so a repeated task gives the same sequences.
+    id; rows with null or repeated ids are packed like others. Other columns are left out. Where a
+    document goes depends on the stored ids alone, so a repeated task gives the same sequences.
     """
     tokens = tokenize(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), rank_file)
     frequency, small = document_frequencies(tokens, rank_file), _id_type(rank_file)
@@ -190,25 +273,27 @@ def pack(docs: DataFrame, rank_file: str, doc_id: str = "doc_id", text: str = "t
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         windows = Windows(window, TaskContext.get().partitionId() << 33)
-        names, shard, held = [], [], 0
+        shard, held, last = [], 0, None
         columns = [c.split()[0] for c in PIECES.split(", ")]
 
         def packed() -> pd.DataFrame:
+            if shard:  # in stored order, so that of equally good neighbours the first stored one is taken
+                shard.sort(key=lambda d: d[0])
+                _pack_shard(windows, [d[1] for d in shard], [d[2] for d in shard], idf, held / len(shard))
             rows, windows.rows = windows.rows, []
             return pd.DataFrame(rows, columns=columns)
 
-        for name, raw in (row for batch in batches for row in zip(batch.doc_id.astype(object), batch.ids)):
-            ids = np.frombuffer(raw, small).astype("<u4")
-            names.append(None if pd.isna(name) else name)
-            shard.append(ids)
-            held += len(ids)
-            if len(shard) == SHARD_DOCUMENTS or held >= SHARD_TOKENS:
-                _pack_shard(windows, names, shard, idf, held / len(shard))
-                names, shard, held = [], [], 0
-                yield packed()
-        if shard:
-            _pack_shard(windows, names, shard, idf, held / len(shard))
+        for batch in batches:
+            for name, row, group, raw in zip(batch.doc_id.astype(object), batch.row, batch.group, batch.ids):
+                if shard and (group != last or len(shard) == SHARD_DOCUMENTS or held >= SHARD_TOKENS):
+                    yield packed()
+                    shard, held = [], 0
+                ids = np.frombuffer(raw, small).astype("<u4")
+                shard.append((row, None if pd.isna(name) else name, ids))
+                held, last = held + len(ids), group
+        yield packed()
+        shard = []
         windows.finish()
         yield packed()
 
-    return tokens.mapInPandas(run, PIECES.format(id=tokens.schema["doc_id"].dataType.simpleString()))
+    return bring_together(tokens, rank_file, idf, count).mapInPandas(run, PIECES.format(id=tokens.schema["doc_id"].dataType.simpleString()))

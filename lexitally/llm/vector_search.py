@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 20_000
 
 
-def _halve(points: np.ndarray, leaves: int) -> list[np.ndarray]:
+def halve(points: np.ndarray, leaves: int) -> list[np.ndarray]:
     """Means of ``leaves`` equal parts, cut across the direction in which the points spread most."""
     if leaves <= 1 or len(points) < 2:
         return [points.mean(axis=0)]
@@ -30,7 +30,7 @@ def _halve(points: np.ndarray, leaves: int) -> list[np.ndarray]:
         axis /= np.linalg.norm(axis) or 1.0
     order = np.argsort(centred @ axis, kind="stable")
     cut = len(order) * (leaves // 2) // leaves
-    return _halve(points[order[:cut]], leaves // 2) + _halve(points[order[cut:]], leaves - leaves // 2)
+    return halve(points[order[:cut]], leaves // 2) + halve(points[order[cut:]], leaves - leaves // 2)
 
 
 @dataclass
@@ -115,7 +115,7 @@ def fit(vectors: DataFrame, rows: int, sample: int = 20_000, list_rows: int = 10
         drawn = vectors.select("id", "vector").limit(1).toPandas()
     points = np.stack(drawn.sort_values("id").vector.to_list()).astype(float)
     lists = max(1, min(rows // list_rows, most_lists, len(points)))
-    return CentroidGraph.over(np.array(_halve(points, lists)))
+    return CentroidGraph.over(np.array(halve(points, lists)))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:

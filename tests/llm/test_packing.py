@@ -3,7 +3,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-from lexitally.llm.packing import Index, Windows, pack, token_ids
+from lexitally.llm.packing import Index, Order, Windows, pack, token_ids
 
 from .conftest import ODD_TEXTS
 
@@ -39,6 +39,22 @@ def test_neighbours_share_a_window(spark):
     assert mixed.mean() < 0.25
 
 
+def test_neighbours_stored_far_apart_share_a_window(spark):
+    # Made-up texts: each has its words in common with one other only, 700 rows away.
+    rng = np.random.default_rng(0)
+    subjects = [" ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(6)) for _ in range(700)]
+    docs = [(i, subjects[i % 700]) for i in range(1400)]
+    pieces = pack(spark.createDataFrame(docs, "doc_id int, text string").coalesce(1), RANKS, window=64).toPandas()
+    held = pieces.groupby("doc_id").sequence_id.agg(set)
+    assert np.mean([bool(held[i] & held[i + 700]) for i in range(700)]) > 0.7
+
+
+def test_equal_documents_are_dealt_evenly():
+    order = Order.over(np.ones((1000, 64)), 4)
+    key = order.key(np.ones(64))
+    assert np.bincount([order.part(key, d, 10) for d in np.arange(1000) / 1000]).tolist() == [100] * 10
+
+
 def test_scores_equal_the_formula():
     docs = [np.array([1, 1, 2, 0]), np.array([2, 3, 0]), np.array([4, 0])]
     idf = np.array([0.1, 1.0, 2.0, 3.0, 4.0])

@@ -1,6 +1,6 @@
 import numpy as np
 
-from lexitally.llm.vector_search import CentroidGraph, _halve, nearest_neighbours
+from lexitally.llm.vector_search import CentroidGraph, halve, nearest_neighbours
 
 
 def direct(vectors, queries, k):
@@ -53,7 +53,7 @@ def test_unusable_vectors_take_no_part(spark):
 def test_the_graph_finds_the_nearest_centroids():
     rng = np.random.default_rng(3)
     points = rng.normal(size=(4000, 16))
-    centroids = np.array(_halve(points, 400))
+    centroids = np.array(halve(points, 400))
     assert len(centroids) == 400
     ids, _ = CentroidGraph.over(centroids).search(points[:200], width=32)
     nearest = np.linalg.norm(centroids[None] - points[:200, None], axis=2).argmin(axis=1)
