@@ -2,12 +2,14 @@
 
 Centroids are fitted on a bounded sample by halving it again and again, so all lists are about equally
 long. Every vector is put on the list of its nearest centroid and, near a boundary, on those of others
-that are hardly farther. A query reads the lists whose centroids are not much farther than its nearest
-one. Centroids are found by a best-first search of a neighbour graph that each worker holds in memory.
+that are hardly farther; these are found by a best-first search of a neighbour graph that each worker
+holds in memory. A query reads all lists whose centroids are at most some ratio farther than its second
+nearest one, as the nearest may have been fitted on the query itself. The ratio is measured on sampled vectors that took no part in fitting, so that it fits the data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +19,12 @@ from pyspark.sql import functions as F
 
 #: Rows that one task compares with a query at once; a longer list is cut in blocks that are all read.
 BLOCK_ROWS = 20_000
+#: Sampled vectors that are needed to measure the ratio; with fewer, a query reads all lists.
+LEAST_HELD = 1000
+#: Sampled vectors behind each centroid; with few, it lies too close to them to be typical of others.
+LIST_SAMPLE = 16
+#: Stands for a distance of zero where a ratio is taken.
+TINY = 1e-12
 
 
 def halve(points: np.ndarray, leaves: int) -> list[np.ndarray]:
@@ -59,7 +67,10 @@ class CentroidGraph:
         followed, until all that are kept have been.
         """
         n, rows = len(self.centroids), np.arange(len(points))[:, None]
-        width = min(width, n)
+        if width >= n:
+            distance = np.array([np.linalg.norm(self.centroids - p, axis=1) for p in points])
+            order = np.argsort(distance, axis=1, kind="stable")
+            return order, np.take_along_axis(distance, order, 1)
         ids = np.tile(np.linspace(0, n - 1, width).astype(int), (len(points), 1))
         distance = np.linalg.norm(self.centroids[ids] - points[:, None], axis=2)
         met, followed = np.zeros((len(points), n), bool), np.zeros((len(points), n), bool)
@@ -84,21 +95,50 @@ class CentroidGraph:
             keep = np.argsort(both, axis=1, kind="stable")[:, :width]
             ids[going], distance[going] = np.take_along_axis(both_ids, keep, 1), np.take_along_axis(both, keep, 1)
 
-    def lists(self, vector: Column, width: int, least: int, most: int, ratio: float) -> Column:
-        """Lists of each vector: the ``least`` nearest, and up to ``most`` within ``ratio`` of the nearest."""
+    def choose(self, points: np.ndarray, width: int, least: int, most: int, ratio: float, base: int = 0) -> list[np.ndarray]:
+        """Lists of each point: the ``least`` nearest, and up to ``most`` within ``ratio`` of the one ranked ``base``."""
+        ids, distance = self.search(points, width)
+        base = min(base, distance.shape[1] - 1)
+        take = distance <= ratio * np.maximum(distance[:, base : base + 1], TINY)
+        take[:, :least] = True
+        take[:, most:] = False
+        return [i[t].astype(np.int32) for i, t in zip(ids, take)]
 
-        @F.pandas_udf("array<int>")
-        def chosen(vectors: pd.Series) -> pd.Series:
-            out = []
-            for k in range(0, len(vectors), 1024):
-                ids, distance = self.search(np.stack(vectors.iloc[k : k + 1024].to_list()).astype(float), width)
-                take = distance <= ratio * distance[:, :1]
-                take[:, :least] = True
-                take[:, most:] = False
-                out += [i[t].astype(np.int32) for i, t in zip(ids, take)]
-            return pd.Series(out, dtype=object)
+    def homes(self, points: np.ndarray) -> list[np.ndarray]:
+        """The lists on which each point is put."""
+        return self.choose(points, width=16, least=1, most=4, ratio=1.15)
 
-        return chosen(vector)
+    def reads(self, points: np.ndarray, ratio: float) -> list[np.ndarray]:
+        """The lists that a query at each point reads, however many they are."""
+        n = len(self.centroids)
+        return self.choose(points, width=n, least=12, most=n, ratio=ratio, base=1)
+
+    def ratio(self, points: np.ndarray, k: int, share: float = 0.98, queries: int = 250) -> float:
+        """The ratio within which queries find ``share`` of their ``k`` nearest among ``points``.
+
+        In the whole table neighbours are nearer than in a sample of it, so a larger share is found there.
+        """
+        homes, needed = self.homes(points), []
+        for q in range(0, len(points), max(1, len(points) // queries)):
+            apart = np.linalg.norm(points - points[q], axis=1)
+            apart[q] = np.inf
+            far = np.linalg.norm(self.centroids - points[q], axis=1)
+            base = max(np.sort(far)[:2].max(), TINY)
+            needed += [far[homes[i]].min() / base for i in np.argsort(apart)[: min(k, len(points) - 1)]]
+        return float(np.quantile(needed, share))
+
+
+def by_vector(lists: Callable[[np.ndarray], list[np.ndarray]], vector: Column) -> Column:
+    """The lists that a function names for each vector."""
+
+    @F.pandas_udf("array<int>")
+    def chosen(vectors: pd.Series) -> pd.Series:
+        out = []
+        for k in range(0, len(vectors), 1024):
+            out += lists(np.stack(vectors.iloc[k : k + 1024].to_list()).astype(float))
+        return pd.Series(out, dtype=object)
+
+    return chosen(vector)
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -107,15 +147,22 @@ def usable(vectors: DataFrame) -> DataFrame:
     return vectors.where("id is not null and vector is not null").where(finite & F.exists("vector", lambda x: x != 0))
 
 
-def fit(vectors: DataFrame, rows: int, sample: int = 20_000, list_rows: int = 100, most_lists: int = 4096) -> CentroidGraph:
-    """Centroids for lists of about ``list_rows``, from about ``sample`` rows drawn by a hash of their id."""
+def fit(vectors: DataFrame, rows: int, k: int, sample: int = 20_000, list_rows: int = 100, most_lists: int = 4096) -> tuple[CentroidGraph, float]:
+    """Centroids for lists of about ``list_rows``, and the ratio by which a query for ``k`` rows chooses lists.
+
+    Both come from about ``sample`` rows drawn by a hash of their id.
+    """
     draw = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1e6
     drawn = vectors.where(draw < sample / max(rows, 1)).select("id", "vector").toPandas()
     if not len(drawn):
         drawn = vectors.select("id", "vector").limit(1).toPandas()
     points = np.stack(drawn.sort_values("id").vector.to_list()).astype(float)
-    lists = max(1, min(rows // list_rows, most_lists, len(points)))
-    return CentroidGraph.over(np.array(halve(points, lists)))
+    held = np.arange(len(points)) % 5 == 4
+    if held.sum() < LEAST_HELD:
+        held[:] = False
+    lists = max(1, min(rows // list_rows, most_lists, (~held).sum() // LIST_SAMPLE))
+    graph = CentroidGraph.over(np.array(halve(points[~held], lists)))
+    return graph, graph.ratio(points[held], k) if held.any() else np.inf
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -135,9 +182,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     rows = kept.count()
     if not rows:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    graph = fit(kept, rows)
-    listed = kept.withColumn("list", F.explode(graph.lists(F.col("vector"), width=16, least=1, most=4, ratio=1.15)))
-    asked = queries.dropDuplicates(["id"]).withColumn("list", F.explode(graph.lists(F.col("vector"), width=96, least=12, most=96, ratio=1.5)))
+    graph, ratio = fit(kept, rows, k)
+    listed = kept.withColumn("list", F.explode(by_vector(graph.homes, F.col("vector"))))
+    asked = queries.dropDuplicates(["id"]).withColumn("list", F.explode(by_vector(lambda points: graph.reads(points, ratio), F.col("vector"))))
     # One count per list; long lists are cut in blocks, and a query reads each of them.
     sizes = dict(listed.groupBy("list").count().collect())
     blocks = F.array(*(F.lit(1 + sizes.get(i, 0) // BLOCK_ROWS) for i in range(len(graph.centroids))))
@@ -154,8 +201,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
                 distance[ids == query] = np.inf
                 best = np.lexsort((ids, distance))[:k]
                 best = best[np.isfinite(distance[best])]
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": distance[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                found.append((np.full(len(best), query), ids[best], distance[best]))
+        columns = [np.concatenate(c) for c in zip(*found)] or [[], [], []]
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
 
     pairs = asked.groupBy("list", "block").cogroup(listed.groupBy("list", "block")).applyInPandas(compare, schema)
     # A vector near a boundary may be found on several lists.

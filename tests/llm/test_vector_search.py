@@ -1,5 +1,8 @@
+from functools import partial
+
 import numpy as np
 
+from lexitally.llm import vector_search
 from lexitally.llm.vector_search import CentroidGraph, halve, nearest_neighbours
 
 
@@ -36,6 +39,14 @@ def test_recall_on_the_embeddings(spark, data_root):
     assert all(exact[q][i] == s for q in exact for i, s in got[q])
 
 
+def test_recall_with_hundreds_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "fit", partial(vector_search.fit, list_rows=5))
+    points = np.random.default_rng(0).normal(size=(12_000, 64))  # without clusters
+    rows = [(i, p.tolist()) for i, p in enumerate(points / np.linalg.norm(points, axis=1, keepdims=True))]
+    want, got = direct(rows, rows[::300], 10), search(spark, rows, rows[::300])
+    assert np.mean([len({i for i, _ in want[q]} & {i for i, _ in got[q]}) / 10 for q in want]) >= 0.9
+
+
 def test_small_tables_are_searched_exactly(spark):
     rng = np.random.default_rng(0)
     rows = [(i, [float(x) for x in rng.integers(0, 3, 4) + 0.5]) for i in range(150)]  # many equal vectors and ties
