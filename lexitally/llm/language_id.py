@@ -48,12 +48,12 @@ class LanguageModel:
 def train(docs: DataFrame, text: str = "text", language: str = "lang", per_language: int = 1000) -> LanguageModel:
     """Learns from rows with a text and a language; others are ignored.
 
-    About ``per_language`` texts of each language are sampled by a hash of the text, all of them if there
+    About ``per_language`` distinct texts of each language are sampled by a hash of the text, all of them if there
     are fewer; document frequencies count every row. Without usable rows the model knows no language and
     answers ``und``.
     """
     rows = docs.select(F.col(text).alias("text"), F.col(language).alias("language")).where("text is not null and language is not null")
-    sizes = {r.language: r["count"] for r in rows.groupBy("language").count().collect()}
+    sizes = {r.language: r["count"] for r in rows.select("language", F.xxhash64("text")).distinct().groupBy("language").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.ones(ngrams.SIZE), None)
@@ -66,7 +66,7 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang", per_langu
             found = [ngrams.weigh(ngrams.counts(t.lower()), idf) for t in batch.text]
             yield pd.DataFrame({"language": batch.language, "buckets": [a.astype(np.int32) for a, _ in found], "weights": [w.astype(np.float32) for _, w in found]})
 
-    sample = rows.where(draw < share).mapInPandas(features, "language string, buckets array<int>, weights array<float>").toPandas()
+    sample = rows.where(draw < share).distinct().mapInPandas(features, "language string, buckets array<int>, weights array<float>").toPandas()
     sample = sample.sort_values("language", kind="stable").reset_index(drop=True)
     vectors = list(zip(sample.buckets, sample.weights))
     labels = sample.language.map({k: i for i, k in enumerate(languages)}).to_numpy(int)

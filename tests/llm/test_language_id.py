@@ -40,6 +40,15 @@ def test_held_out_accuracy(spark, data_root):
     assert (tested.lang == tested.p.map(lambda p: p["language"])).mean() > 0.97
 
 
+def test_copies_are_sampled_once(spark, monkeypatch):
+    learnt, learn = [], ftrl.train
+    monkeypatch.setattr(ftrl, "train", lambda rows, labels, *rest: learnt.extend(labels) or learn(rows, labels, *rest))
+    # Made-up texts: five with 400 copies each in one language, eight single ones in the other.
+    rows = [(f"mira tolo {i % 5}", "aa") for i in range(2000)] + [(f"weke sunu {i}", "bb") for i in range(8)]
+    train(spark.createDataFrame(rows, "text string, lang string"), per_language=10)
+    assert len(learnt) == 11 and set(learnt) == {0, 1}  # two of the thirteen are held back
+
+
 def test_odd_rows_and_no_rows(odd_docs):
     model = train(odd_docs)
     got = odd_docs.select(model.column("text").alias("p")).toPandas().p
