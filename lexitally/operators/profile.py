@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import Tokenizer, is_valid_utf8
+from lexitally.operators.scoring import doc_term_frequencies
 
 
 def corpus_profile(docs: DataFrame, tokenizer: Tokenizer = Tokenizer()) -> DataFrame:
@@ -27,15 +28,16 @@ def corpus_profile(docs: DataFrame, tokenizer: Tokenizer = Tokenizer()) -> DataF
 
 
 def oov_rate(test_docs: DataFrame, vocabulary: DataFrame, tokenizer: Tokenizer = Tokenizer()) -> DataFrame:
-    """Per test document: kept tokens, those outside the training vocabulary, and their share."""
-    occ = test_docs.select("doc_id", F.explode_outer(tokenizer.kept(F.col("text"))).alias("term"))
-    seen = vocabulary.select("term", F.lit(True).alias("known"))
-    return (
-        occ.join(seen, "term", "left")
-        .groupBy("doc_id")
-        .agg(
-            F.count("term").cast("bigint").alias("tokens"),
-            F.sum(F.when(F.col("term").isNotNull() & F.col("known").isNull(), 1).otherwise(0)).cast("bigint").alias("unseen"),
-        )
-        .withColumn("unseen_share", F.try_divide(F.col("unseen"), F.when(F.col("tokens") > 0, F.col("tokens"))).cast("double"))
+    """Per test document: kept tokens, those outside the training vocabulary, and their share.
+
+    Terms are counted per document before they meet the vocabulary, and only those that it lacks go on.
+    """
+    lengths = test_docs.select("doc_id", F.size(tokenizer.kept(F.col("text"))).cast("bigint").alias("tokens"))
+    unseen = doc_term_frequencies(test_docs, ["doc_id"], tokenizer).join(vocabulary.select("term"), "term", "left_anti")
+    counted = lengths.join(unseen.groupBy("doc_id").agg(F.sum("tf").alias("unseen")), "doc_id", "left")
+    return counted.select(
+        "doc_id",
+        "tokens",
+        F.coalesce("unseen", F.lit(0)).cast("bigint").alias("unseen"),
+        F.try_divide(F.coalesce("unseen", F.lit(0)), "tokens").cast("double").alias("unseen_share"),
     )

@@ -15,6 +15,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.functions.dates import utc_day
 from lexitally.functions.text import Tokenizer
 from lexitally.operators import counts as C
 from lexitally.operators import duplicates as D
@@ -23,16 +24,20 @@ from lexitally.operators import neardup as ND
 from lexitally.operators import profile as P
 from lexitally.operators import sketches as SK
 from lexitally.operators import scoring as S
+from lexitally.operators.information import informative_terms as informative
 from lexitally.operators.ranking import top_k_per_group
 from lexitally.operators import tokens as TK
 from lexitally.plans import jobs as J
 from lexitally.plans import maintenance as M
+from lexitally.plans import versions
+from lexitally.plans.backtest import backtest
 from lexitally.plans.crossval import cross_validate
 from lexitally.plans.model import NaiveBayesModel, fit, validate_records
 from lexitally.plans.workspace import checkpoint_root, run_dir
 from lexitally.sources import feed as FD
 from lexitally.sources import records as R
 from lexitally.sources import tree
+from lexitally.sources.files import qualified, write_files
 from lexitally.streaming import feed as SF
 from lexitally.streaming import tree as ST
 from lexitally.streaming.log import run_to_end, stream_files
@@ -198,9 +203,31 @@ def classify_with_stored_model(spark: SparkSession, folder: str, out: str | None
     return stored.select("doc_id", "actual", "predicted", "score")
 
 
-def sequencefile_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Packed key/value corpus records as typed documents."""
-    return R.corpus_records(_spread(table(spark, folder, "packed_corpus"), "record_key"))
+def _packed_files(spark: SparkSession, folder: str, out: str) -> str:
+    """Stores the packed corpus as SequenceFiles below ``out`` and returns their folder."""
+    packed = _spread(table(spark, folder, "packed_corpus"), "record_key")
+    return versions.publish(spark, out, lambda path: R.write_records(packed, path, "corpus", "sequencefile"))
+
+
+def sequencefile_scan(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Hands the packed corpus over as SequenceFiles and reads every part back as typed documents."""
+    files = _packed_files(spark, folder, out or run_dir(spark, "sequencefile_scan"))
+    return R.corpus_records(R.read_records(spark, files, "corpus", "sequencefile"))
+
+
+def retrain_from_packed_corpus(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Retrains from the packed corpus, exchanging corpus and model as SequenceFiles; returns the model's records."""
+    out = out or run_dir(spark, "retrain_from_packed_corpus")
+    return J.retrain_from_records(spark, _packed_files(spark, folder, f"{out}/corpus"), f"{out}/model")
+
+
+def corpus_scan(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Restores the listed tree as real files and returns the documents read from that directory."""
+    root = f"{out or run_dir(spark, 'corpus_scan')}/tree"
+    start = len(_root_of(spark, folder).rstrip("/")) + 2
+    files = listing(spark, folder).select(F.substring("path", start, 1 << 30).alias("name"), "content")
+    write_files(files, root)
+    return tree.documents(tree.scan_tree(spark, root), qualified(spark, root)).select(*tree.DOCUMENT_COLUMNS)
 
 
 def classify_packed_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,9 +258,7 @@ def term_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day and class, how many tokens the stored model has never seen: a sign that it ages."""
     files = listing(spark, folder)
     docs = tree.documents(files, _root_of(spark, folder))
-    # The day of a UTC timestamp, whatever the session's time zone.
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("modification_time") / F.lit(86_400_000_000)).cast("int"))
-    counted = docs.select(day.alias("day"), "label", Tokenizer().kept(F.col("text")).alias("terms"))
+    counted = docs.select(utc_day(F.col("modification_time")).alias("day"), "label", Tokenizer().kept(F.col("text")).alias("terms"))
     totals = counted.groupBy("day", "label").agg(F.count("*").alias("docs"), F.sum(F.size("terms")).cast("bigint").alias("tokens"))
     # Tokens are counted per day, class and term before the join, so a frequent term is no hot key.
     terms = counted.select("day", "label", F.explode("terms").alias("term")).groupBy("day", "label", "term").count()
@@ -260,22 +285,20 @@ def model_roundtrip(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def sequencefile_write(spark: SparkSession, folder: str, exclude_unstorable: bool = False, out: str | None = None) -> DataFrame:
-    """Writes the trained counts as records; a class that a compound key can't hold fails the job.
+    """Writes the trained counts as SequenceFiles and returns the term records read back.
 
-    So does a count beyond 32 bits. All records are checked before any is written. With
-    ``exclude_unstorable`` such classes are left out instead.
+    A class that a compound key can't hold fails the job before any record is written, and so does a count
+    beyond 32 bits. With ``exclude_unstorable`` such classes are left out instead.
     """
     out = out or run_dir(spark, "sequencefile_write")
     docs = train_docs(spark, folder)
     if exclude_unstorable:
         docs = docs.where(~R.unstorable(F.col("label")))
     model = fit(docs, materialize=True)
-    d, t, k = R.model_records(model.doc_counts, model.term_counts, model.token_totals)
-    R.check_all(d, t, k)
-    R.write_records(d, f"{out}/doc_counts", "text")
-    R.write_records(t, f"{out}/term_counts", "int")
-    R.write_records(k, f"{out}/token_totals", "int")
-    return R.read_records(spark, f"{out}/term_counts", "int")
+    records = R.model_records(model.doc_counts, model.term_counts, model.token_totals)
+    R.check_all(*records)
+    stored = versions.publish(spark, out, lambda path: R.write_model_records(*records, path))
+    return R.read_model_records(spark, stored)[1]
 
 
 def sequencefile_write_storable(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,6 +314,15 @@ def predictions_write(spark: SparkSession, folder: str, out: str | None = None)
     return R.read_records(spark, f"{out}/predictions", "text")
 
 
+def promote_model(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Lets a retrained model replace the stored one if it does better on test documents not copied from training."""
+    docs = documents(spark, folder)
+    train = docs.where(F.col("split") == "train")
+    unseen = D.leaked_flags(J.test_docs_with_actual(docs), train).where(~F.col("leaked"))
+    fresh = fit(train, materialize=True)
+    return M.promote(stored_model(spark, folder), fresh, unseen, out or run_dir(spark, "promote_model"))
+
+
 # ---- reports over predictions -----------------------------------------------------------------
 
 
@@ -361,6 +393,11 @@ def cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     return cross_validate(train_docs(spark, folder))
 
 
+def backtest_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of each day's training files under a model of all earlier days."""
+    return backtest(train_docs(spark, folder).withColumn("day", utc_day(F.col("modification_time"))))
+
+
 # ---- corpus reports ---------------------------------------------------------------------------
 
 
@@ -391,14 +428,18 @@ def corpus_quarantine(spark: SparkSession, folder: str, out: str | None = None)
 
 def top_terms_per_class(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 most frequent terms of each class."""
-    counts = C.class_term_counts(train_docs(spark, folder))
-    totals = C.class_token_totals(counts)
-    top = top_k_per_group(counts, ["label"], [F.col("n").desc(), F.col("term")], 20, ["term"])
-    return top.join(S.small_broadcast(totals), "label").select(
+    model = trained_model(spark, folder)
+    top = top_k_per_group(model.term_counts, ["label"], [F.col("n").desc(), F.col("term")], 20, ["term"])
+    return top.join(S.small_broadcast(model.token_totals), "label").select(
         "label", F.col("rank").cast("int").alias("rank"), "term", "n", (F.col("n") / F.col("n_tokens")).alias("share")
     )
 
 
+def informative_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each training term tells about the class of a document, in bits."""
+    return informative(train_docs(spark, folder))
+
+
 def oov_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each test document's tokens outside the training vocabulary."""
     vocab = C.vocabulary(C.class_term_counts(train_docs(spark, folder)))
@@ -493,7 +534,7 @@ def corpus_upsert(spark: SparkSession, folder: str, out: str | None = None) -> D
 def model_incremental_update(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Adds the training tree's counts to the stored model and stores the sum as a new version."""
     out = out or run_dir(spark, "model_incremental_update")
-    updated = stored_model(spark, folder).add(fit(train_docs(spark, folder)))
+    updated = stored_model(spark, folder).add(trained_model(spark, folder))
     M.save_version(updated, out)
     return M.combined_counts(M.load_current(spark, out))
 

@@ -25,6 +25,20 @@ def fold_of_name(file_name, folds: int = 5):
     return F.aggregate(each, F.lit(0), lambda rest, d: (rest * 10 + d.cast("int")) % folds)
 
 
+def grouped_lookup(classes: DataFrame, terms: DataFrame, group: str) -> DataFrame:
+    """Score lookup of several models at once, one for each value of the column ``group``.
+
+    ``classes`` has the documents ``d`` and tokens ``t`` of each label, ``terms`` the occurrences ``n`` of each
+    (label, term). The result is laid out as by :func:`lexitally.operators.scoring.score_lookup`.
+    """
+    total = F.sum("d").over(Window.partitionBy(group))
+    base = classes.select(
+        group, F.lit(None).cast("string").alias("term"), "label", F.log10(F.col("d") / total).alias("a"), (-F.log10("t")).alias("b")
+    )
+    known = terms.where(F.col("n") > 1).join(classes.select(group, "label"), [group, "label"], "left_semi")
+    return base.unionByName(known.select(group, "term", "label", F.lit(0.0).alias("a"), F.log10("n").alias("b")))
+
+
 def cross_validate(train_docs: DataFrame, folds: int = 5, tokenizer: Tokenizer = Tokenizer()) -> DataFrame:
     """fold, n_test, correct, accuracy; one row per fold 0..folds-1."""
     docs = train_docs.where(F.col("label").isNotNull()).withColumn("fold", fold_of_name(F.col("file_name"), folds))
@@ -51,16 +65,7 @@ def cross_validate(train_docs: DataFrame, folds: int = 5, tokenizer: Tokenizer =
     d_minus = held_out(fold_docs, ["label"], "d")
     t_minus = held_out(fold_tokens, ["label"], "t")
     classes = d_minus.join(t_minus, ["fold", "label"])
-    total_d = F.sum("d").over(Window.partitionBy("fold"))
-    classes = classes.select(
-        "fold", "label", F.log10(F.col("d") / total_d).alias("a"), (-F.log10("t")).alias("b")
-    )
-    base = classes.select("fold", F.lit(None).cast("string").alias("term"), "label", "a", "b")
-    terms = held_out(fold_terms, ["label", "term"], "n").where(F.col("n") > 1)
-    terms = terms.join(classes.select("fold", "label"), ["fold", "label"], "left_semi").select(
-        "fold", "term", "label", F.lit(0.0).alias("a"), F.log10("n").alias("b")
-    )
-    lookup = base.unionByName(terms).checkpoint()
+    lookup = grouped_lookup(classes, held_out(fold_terms, ["label", "term"], "n"), "fold").checkpoint()
 
     ids = ["fold", "doc_id", "actual"]
     scores = sum_scores(docs.withColumnRenamed("label", "actual"), ids, tokenizer, lookup, group=["fold"])

@@ -8,12 +8,15 @@ from stored tables rather than from a long lineage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import Tokenizer
 from lexitally.operators import counts as C
 from lexitally.operators import scoring as S
+from lexitally.plans import versions
 from lexitally.plans.model import NaiveBayesModel, fit
 from lexitally.sources import records as R
 from lexitally.sources import tree
@@ -50,16 +53,21 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     return stored.select(*tree.DOCUMENT_COLUMNS)
 
 
+def fit_complete(train_docs: DataFrame, tokenizer: Tokenizer = Tokenizer()) -> NaiveBayesModel:
+    """A trained model whose counts are kept; a class without tokens is an error."""
+    model = fit(train_docs, tokenizer, materialize=True)
+    empty = model.doc_counts.join(model.token_totals, "label", "left_anti").first()
+    if empty:
+        raise ValueError(f"class has no tokens: {empty.label}")
+    return model
+
+
 def train_and_store(train_docs: DataFrame, out: str, tokenizer: Tokenizer = Tokenizer()) -> NaiveBayesModel:
     """Trains on ``train_docs``, writes the three count tables and returns the stored model.
 
     A class without tokens is an error, raised before an earlier model is replaced.
     """
-    model = fit(train_docs, tokenizer, materialize=True)
-    empty = model.doc_counts.join(model.token_totals, "label", "left_anti").first()
-    if empty:
-        raise ValueError(f"class has no tokens: {empty.label}")
-    model.save(out)
+    fit_complete(train_docs, tokenizer).save(out)
     return NaiveBayesModel.load(train_docs.sparkSession, out)
 
 
@@ -84,8 +92,12 @@ def test_docs_with_actual(docs: DataFrame) -> DataFrame:
 
 def train_and_classify(listing: DataFrame, out: str, root: str | None = None) -> DataFrame:
     """The whole pipeline: pack both trees, train, store the model, classify the test tree."""
-    spark = listing.sparkSession
-    docs = tree.documents(listing, root)
+    return classify_splits(tree.documents(listing, root), out)
+
+
+def classify_splits(docs: DataFrame, out: str) -> DataFrame:
+    """:func:`train_and_classify` from the typed documents of both splits on."""
+    spark = docs.sparkSession
     paths = compact_corpus(docs, f"{out}/corpus")
     train = read_corpus(spark, paths["train"])
     test = read_corpus(spark, paths["test"])
@@ -94,6 +106,46 @@ def train_and_classify(listing: DataFrame, out: str, root: str | None = None) ->
     return write_predictions(preds.select("doc_id", "actual", "file_name", "predicted", "score"), f"{out}/predictions")
 
 
+def classify_folders(spark: SparkSession, train: str, test: str, out: str) -> DataFrame:
+    """The whole pipeline over two directories of class folders, wherever they lie."""
+    docs = tree.class_folders(spark, train, "train").unionByName(tree.class_folders(spark, test, "test"))
+    return classify_splits(docs, out)
+
+
+def class_report(spark: SparkSession, out: str) -> DataFrame:
+    """What :func:`train_and_classify` left in ``out``, per class with a document in either split.
+
+    Columns: label, train_docs, n_tokens (of training documents), test_docs and predicted_docs.
+    """
+    count = F.count(F.lit(1))
+    docs = read_corpus(spark, f"{out}/corpus").groupBy("label").agg(
+        F.count_if(F.col("split") == "train").alias("train_docs"), F.count_if(F.col("split") == "test").alias("test_docs")
+    )
+    tokens = NaiveBayesModel.load(spark, f"{out}/model").token_totals
+    predicted = spark.read.parquet(f"{out}/predictions").groupBy(F.col("predicted").alias("label")).agg(count.alias("predicted_docs"))
+    joined = docs.join(tokens, "label", "left").join(predicted, "label", "left")
+    numbers = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("train_docs", "n_tokens", "test_docs", "predicted_docs")]
+    return joined.select("label", *numbers)
+
+
+def retrain_from_records(spark: SparkSession, corpus: str, out: str) -> DataFrame:
+    """Trains on a corpus of packed SequenceFile records and stores the counts as SequenceFiles too.
+
+    The new model's files become the current version below ``out`` once all are written; a class without
+    tokens or a count beyond 32 bits fails before anything is. Returns dataset (documents, terms or tokens),
+    record_key and value of every record read back.
+    """
+    model = fit_complete(R.corpus_records(R.read_records(spark, corpus, "corpus", "sequencefile")).select("label", "text"))
+    records = R.model_records(model.doc_counts, model.term_counts, model.token_totals, any_label=True)
+    R.check_all(*records)
+    stored = versions.publish(spark, out, lambda folder: R.write_model_records(*records, folder))
+    sets = [
+        found.select(F.lit(name).alias("dataset"), "record_key", F.col("value").cast("bigint").alias("value"))
+        for name, found in zip(R.MODEL_SETS, R.read_model_records(spark, stored))
+    ]
+    return reduce(DataFrame.unionByName, sets)
+
+
 def stored_model(spark: SparkSession, doc_path: str, term_path: str, token_path: str) -> NaiveBayesModel:
     """The model kept as three key/value record tables by an earlier run; every part is read."""
     return NaiveBayesModel.from_records(

@@ -10,10 +10,12 @@ from __future__ import annotations
 from importlib import resources
 
 
+def common() -> str:
+    return resources.files(__package__).joinpath("common.sql").read_text()
+
+
 def reference_sql(name: str) -> str:
-    folder = resources.files(__package__)
-    common = folder.joinpath("common.sql").read_text()
-    return common + "\n" + folder.joinpath(f"{name}.sql").read_text()
+    return common() + "\n" + resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
 def available() -> list[str]:

@@ -100,12 +100,14 @@ def unstorable(label: Column) -> Column:
     return label.contains("@") | label.contains("/")
 
 
-def check_storable(counts: DataFrame, label_col: str = "label", count_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Fails the job on a label with ``@`` or ``/`` or a count that does not fit in 32 bits.
+def check_storable(
+    counts: DataFrame, label_col: str = "label", count_cols: tuple[str, ...] = (), any_label: bool = False
+) -> DataFrame:
+    """Fails the job on a label with ``@`` or ``/`` (unless ``any_label``) or a count beyond 32 bits.
 
     The check is part of the plan, so it runs on the executors while the records are written.
     """
-    bad_label = unstorable(F.col(label_col))
+    bad_label = F.lit(False) if any_label else unstorable(F.col(label_col))
     out = counts.withColumn(
         label_col,
         F.when(
@@ -132,20 +134,39 @@ def check_all(*tables: DataFrame) -> None:
         table.write.format("noop").mode("overwrite").save()
 
 
-def model_records(doc_counts: DataFrame, term_counts: DataFrame, token_totals: DataFrame):
-    """Model counts as the three record tables: documents (text values), terms and tokens (int)."""
-    docs = check_storable(doc_counts, count_cols=("n_docs",)).select(
+def model_records(doc_counts: DataFrame, term_counts: DataFrame, token_totals: DataFrame, any_label: bool = False):
+    """Model counts as the three record tables: documents (text values), terms and tokens (int).
+
+    With ``any_label``, labels may hold ``@`` and ``/``: no term holds an ``@``, so readers that split a key
+    at its last one still find the whole label.
+    """
+    docs = check_storable(doc_counts, count_cols=("n_docs",), any_label=any_label).select(
         F.col("label").alias("record_key"), F.col("n_docs").cast("string").alias("value")
     )
-    terms = check_storable(term_counts, count_cols=("n",)).select(
+    terms = check_storable(term_counts, count_cols=("n",), any_label=any_label).select(
         F.concat_ws("@", "label", "term").alias("record_key"), F.col("n").cast("int").alias("value")
     )
-    tokens = check_storable(token_totals, count_cols=("n_tokens",)).select(
+    tokens = check_storable(token_totals, count_cols=("n_tokens",), any_label=any_label).select(
         F.col("label").alias("record_key"), F.col("n_tokens").cast("int").alias("value")
     )
     return docs, terms, tokens
 
 
+#: The three record sets of a stored model, each with the kind of its values.
+MODEL_SETS = {"documents": "text", "terms": "int", "tokens": "int"}
+
+
+def write_model_records(docs: DataFrame, terms: DataFrame, tokens: DataFrame, folder: str, fmt: str = "sequencefile") -> None:
+    """Writes the three record sets of a model, one folder for each."""
+    for (name, kind), records in zip(MODEL_SETS.items(), (docs, terms, tokens)):
+        write_records(records, f"{folder}/{name}", kind, fmt)
+
+
+def read_model_records(spark: SparkSession, folder: str, fmt: str = "sequencefile") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The record sets written by :func:`write_model_records`: documents, terms and tokens."""
+    return tuple(read_records(spark, f"{folder}/{name}", kind, fmt) for name, kind in MODEL_SETS.items())
+
+
 def decimal_text(x: Column) -> Column:
     """A double as plain decimal text (never scientific notation), trailing zeros removed."""
     fixed = x.cast("decimal(38,17)").cast("string")

@@ -8,11 +8,14 @@ listing into typed documents; :func:`quarantine` explains every entry it skips o
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexitally.functions.text import STOP_WORDS, TOKEN_PATTERN, decode_utf8, is_valid_utf8, kept_tokens
+from lexitally.sources.files import empty_files, qualified
 
 SPLITS = ("train", "test")
 
@@ -35,21 +38,13 @@ def scan_tree(spark: SparkSession, root: str) -> DataFrame:
     document. The file index Spark builds for the scan (``inputFiles``) does list it, so those
     paths are added back with empty content and their real modification time.
     """
-    source = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    # Characters that stand for others in a pattern are taken literally.
+    literal = re.sub(r"([\\{}\[\]*?^])", r"\\\1", root)
+    source = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(literal)
     found = source.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
     missing = _listed_paths(source).join(found.select("path"), "path", "left_anti")
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    empty = []
-    for row in missing.toLocalIterator():
-        path = jvm.org.apache.hadoop.fs.Path(row.path)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        if status.getLen() == 0:
-            empty.append((row.path, status.getModificationTime()))
-    rows = spark.createDataFrame(empty, "path string, mtime_ms bigint").select(
-        "path",
-        F.timestamp_millis("mtime_ms").alias("modification_time"),
-        F.lit(0).cast("bigint").alias("length"),
-        F.lit(b"").alias("content"),
+    rows = empty_files(missing).select(
+        "path", "modification_time", F.lit(0).cast("bigint").alias("length"), F.lit(b"").alias("content")
     )
     return found.unionByName(rows)
 
@@ -116,15 +111,12 @@ def documents(listing: DataFrame, root: str | None = None) -> DataFrame:
         root = infer_root(listing)
     inside, parts = _parts(F.col("path"), root)
     split, label, name = (F.try_element_at(parts, F.lit(i)) for i in (1, 2, 3))
-    usable = (
-        inside
-        & (F.size(parts) == 3)
-        & split.isin(*SPLITS)
-        & (F.length(label) > 0)
-        & (F.length(name) > 0)
-        & ~name.startswith("_")
-        & ~name.startswith(".")
-    )
+    return _typed(listing, inside & (F.size(parts) == 3) & split.isin(*SPLITS), split, label, name)
+
+
+def _typed(listing: DataFrame, placed: Column, split: Column, label: Column, name: Column) -> DataFrame:
+    """The documents among the entries that are ``placed`` where documents lie."""
+    usable = placed & (F.length(label) > 0) & (F.length(name) > 0) & ~name.startswith("_") & ~name.startswith(".")
     return (
         listing.where(usable)
         .select(
@@ -140,6 +132,16 @@ def documents(listing: DataFrame, root: str | None = None) -> DataFrame:
     )
 
 
+def class_folders(spark: SparkSession, folder: str, split: str) -> DataFrame:
+    """The documents of a live directory ``<folder>/<class>/<name>``, all of one split.
+
+    Columns and rules are those of :func:`documents`; a folder without files gives none.
+    """
+    inside, parts = _parts(F.col("path"), qualified(spark, folder))
+    label, name = (F.try_element_at(parts, F.lit(i)) for i in (1, 2))
+    return _typed(scan_tree(spark, folder), inside & (F.size(parts) == 2), F.lit(split), label, name)
+
+
 def split_documents(docs: DataFrame, split: str) -> DataFrame:
     return docs.where(F.col("split") == split)
 
