@@ -157,3 +157,34 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
     vectors = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return nearest_neighbours(vectors, vectors.where("id % 100 = 0"), k=10)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32) -> DataFrame:
+    """Leading whitened components of all usable embeddings, taken as whole 64ths above a common offset.
+
+    Whole numbers make the sums, and each row's squared distance from the mean (times n squared), exact. The
+    offset keeps all of them positive. A distance beyond 64 bits is an error.
+    """
+    from lexitally.llm.whitening import fit, identity_error, usable
+
+    vectors = usable(table(spark, folder, "embeddings"), "embedding")
+    whole = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")).cast("bigint") + 1_000_000)
+    rows = vectors.select("vec_id", whole.alias("vector"))
+    found = fit(rows, components)
+    n = found.moments.n
+    whitened = rows.withColumn("whitened", found.column(rows))
+    error = identity_error(whitened)
+    sums = F.array(*(F.lit(int(s)) for s in found.moments.sums)).cast("array<bigint>")
+    apart = F.zip_with("vector", sums, lambda x, s: F.lit(n).cast("bigint") * x - s)
+    deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, d: total + d * d)
+    explained = F.array(*(F.lit(float(e)) for e in found.explained)).cast("array<double>")
+    measured = whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return measured.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
