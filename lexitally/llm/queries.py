@@ -188,3 +188,19 @@ def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32)
         F.get(explained, F.col("place")).alias("explained"),
         F.lit(error).alias("identity_error"),
     )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts per kind by the patterns, a digest of those, and all spans found.
+
+    A span is written as kind:start:end, in code points, with the end exclusive.
+    """
+    from lexitally.llm.personal_data import KINDS, train
+
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", train(docs).column().alias("found"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    sure = F.filter("found", lambda s: s["by_pattern"])
+    kinds = F.transform(sure, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(sure).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
