@@ -1,6 +1,7 @@
 from functools import partial
 
 import numpy as np
+import pytest
 
 from lexitally.llm import vector_search
 from lexitally.llm.vector_search import CentroidGraph, halve, nearest_neighbours
@@ -39,14 +40,43 @@ def test_recall_on_the_embeddings(spark, data_root):
     assert all(exact[q][i] == s for q in exact for i, s in got[q])
 
 
-def test_recall_with_hundreds_of_lists(spark, monkeypatch):
+@pytest.mark.parametrize("clusters", [0, 60])
+def test_recall_with_hundreds_of_lists(spark, monkeypatch, clusters):
     monkeypatch.setattr(vector_search, "fit", partial(vector_search.fit, list_rows=5))
-    points = np.random.default_rng(0).normal(size=(12_000, 64))  # without clusters
+    rng = np.random.default_rng(0)
+    points = rng.normal(size=(12_000, 64))
+    if clusters:
+        points = 0.3 * points + rng.normal(size=(clusters, 64))[rng.integers(0, clusters, len(points))]
     rows = [(i, p.tolist()) for i, p in enumerate(points / np.linalg.norm(points, axis=1, keepdims=True))]
     want, got = direct(rows, rows[::300], 10), search(spark, rows, rows[::300])
     assert np.mean([len({i for i, _ in want[q]} & {i for i, _ in got[q]}) / 10 for q in want]) >= 0.9
 
 
+def test_few_lists_are_read_where_vectors_lie_in_clusters(spark):
+    rng = np.random.default_rng(1)
+    points = 0.3 * rng.normal(size=(12_000, 32)) + rng.normal(size=(60, 32))[rng.integers(0, 60, 12_000)]
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id bigint, vector array<double>")
+    graph, ratio = vector_search.fit(df, len(points), k=10, list_rows=20)
+    assert len(graph.centroids) == 600
+    assert np.mean([len(r) for r in graph.reads(points[::100], ratio)]) < 60
+
+
+def test_neighbours_by_comparing_all_rows(spark):
+    points = np.random.default_rng(2).normal(size=(500, 6))
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id bigint, vector array<double>").repartition(4)
+    found = vector_search.neighbours_of(np.array([3, 77]), points[[3, 77]], df, 5)
+    want = direct([(i, p) for i, p in enumerate(points)], [(3, points[3]), (77, points[77])], 5)
+    assert [sorted(map(tuple, f)) for f in found] == [sorted(tuple(points[i]) for i, _ in want[q]) for q in (3, 77)]
+
+
+def test_queries_from_the_searched_table(spark):
+    points = np.random.default_rng(5).normal(size=(300, 4))
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    df = spark.createDataFrame(rows, "id bigint, vector array<double>")
+    got = {(r.query_id, r.rank): r.vec_id for r in nearest_neighbours(df, df.where("id % 50 = 0"), k=3).collect()}
+    assert got == {(q, k + 1): i for q, found in direct(rows, rows[::50], 3).items() for k, (i, _) in enumerate(found)}
+
+
 def test_small_tables_are_searched_exactly(spark):
     rng = np.random.default_rng(0)
     rows = [(i, [float(x) for x in rng.integers(0, 3, 4) + 0.5]) for i in range(150)]  # many equal vectors and ties
