@@ -9,7 +9,6 @@ other, so the counts are those of merging each one alone.
 from __future__ import annotations
 
 import json
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,8 +17,11 @@ import pandas as pd
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import NFC, Lowercase, Sequence
+from tokenizers.pre_tokenizers import Split
 
-WORD_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 #: Characters at which Python splits words though they are no white space in Unicode.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: Words whose counts one Python worker keeps before it starts anew; bounds memory only.
@@ -57,6 +59,11 @@ class MergeTable:
         specials = [t["content"] for t in spec["added_tokens"]]
         self.special = regex.compile("|".join(map(regex.escape, specials)) or "(?!)")
         self.special_start = min((s[:2] for s in specials), default="\0")
+        # Which characters are letters, and their lower-case forms, depend on the version of Unicode. Outside of
+        # ASCII the tokenizer library decides.
+        self.ascii_parts = regex.compile(WORD_PARTS)
+        self.normalizer = Sequence([NFC(), Lowercase()])
+        self.splitter = Split(Regex(WORD_PARTS), "removed", invert=True)
         self.known: dict[str, int] = {}
 
     def surviving(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -85,10 +92,14 @@ class MergeTable:
             symbols, sequence = symbols[going], sequence[going]
         return left
 
+    def __parts(self, word: str) -> list[str]:
+        """A word in lower case, cut where merges end."""
+        if word.isascii():
+            return self.ascii_parts.findall(word.lower())
+        return [part for part, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(word))]
+
     def __learn(self, words: list[str]) -> None:
-        # Each character is lower-cased by itself, so a final sigma is no special case.
-        plain = [unicodedata.normalize("NFC", w).replace("Σ", "σ").lower() for w in words]
-        parts = [WORD_PARTS.findall(w) for w in plain]
+        parts = [self.__parts(w) for w in words]
         raw = [p.encode() for w in parts for p in w]
         if raw:
             lengths = np.fromiter(map(len, raw), np.int64, len(raw))

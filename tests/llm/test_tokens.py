@@ -38,6 +38,13 @@ def test_overlapping_pairs_merge_from_the_left():
     assert MergeTable(WORDS).count(texts) == [len(library.encode(t).ids) for t in texts]
 
 
+def test_letters_of_all_scripts_count_as_in_the_library():
+    library = Tokenizer.from_file(WORDS)
+    texts = [f"a{chr(c)}b" for c in range(1, 0x110000) if not 0xD800 <= c < 0xE000]
+    want = [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [hex(ord(t[1])) for t, got, n in zip(texts, MergeTable(WORDS).count(texts), want) if got != n] == []
+
+
 def test_a_vocabulary_without_word_ends_is_refused():
     with pytest.raises(ValueError):
         MergeTable(f"{FOLDER}/byte_bpe_50k.json")
