@@ -82,12 +82,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("refers_to").cast("bigint").alias("refers_to"),
         F.octet_length("payload").cast("bigint").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"),
+        "record",
+        "original",
     ).checkpoint()
     # A revisit has the payload of the record that it refers to.
     held = read.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("held_bytes"), F.col("payload_digest").alias("held_digest")
+        F.col("record").alias("original"), F.col("payload_bytes").alias("held_bytes"), F.col("payload_digest").alias("held_digest")
     )
-    return read.join(held, "refers_to", "left").select(
+    return read.join(held, "original", "left").select(
         "page_id",
         F.coalesce("payload_bytes", "held_bytes").alias("payload_bytes"),
         F.coalesce("payload_digest", "held_digest").alias("payload_digest"),

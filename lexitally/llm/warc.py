@@ -96,18 +96,18 @@ def write_pages(pages: DataFrame, path: str, segment_bytes: int = 1 << 20, revis
     """Writes pages with ``record_id`` (integer), ``uri`` and ``payload`` (binary) as gzipped archives.
 
     Of pages with equal payloads of at least ``revisit_from`` bytes, the one with the largest id holds
-    the payload and the others revisit it. A null payload is empty. Pages without an id are left out, as
-    nothing could name their record. Other columns are ignored. ``path`` must be new.
+    the payload and the others revisit it. A null payload is empty. Rows that repeat an id are pages of their
+    own: each record is named by its page and the place of its row, so ``pages`` must be a stored table, whose
+    rows keep their order when a task runs again. Pages without an id are left out, as nothing could name their
+    record. Other columns are ignored. ``path`` must be new.
     """
-    pages = pages.where("record_id is not null").select(
-        "record_id", "uri", F.coalesce("payload", F.lit(b"")).alias("payload")
-    )
-    # Only ids and digests are compared; the payloads move once, by their ids, which are never skewed.
-    digests = pages.where(F.octet_length("payload") >= revisit_from).select("record_id", F.sha1("payload").alias("digest"))
-    held = digests.groupBy("digest").agg(F.max("record_id").alias("original"), F.count("*").alias("n")).where("n > 1")
-    revisits = digests.join(held, "digest").where("record_id < original").select("record_id", "digest", "original").distinct()
-    # Rows that repeat an id may have different payloads.
-    marked = pages.withColumn("digest", F.sha1("payload")).join(revisits, ["record_id", "digest"], "left")
+    place = F.monotonically_increasing_id().alias("place")
+    pages = pages.select(place, "record_id", "uri", F.coalesce("payload", F.lit(b"")).alias("payload")).where("record_id is not null")
+    # Only ids and digests are compared; the payloads move once, by their places, which are never skewed.
+    digests = pages.where(F.octet_length("payload") >= revisit_from).select("place", "record_id", F.sha1("payload").alias("digest"))
+    held = digests.groupBy("digest").agg(F.max(F.struct("record_id", "place")).alias("original"), F.count("*").alias("n")).where("n > 1")
+    revisits = digests.join(held, "digest").where("place != original.place").select("place", "original")
+    marked = pages.join(revisits, "place", "left")
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     @F.pandas_udf("array<binary>")
@@ -115,8 +115,9 @@ def write_pages(pages: DataFrame, path: str, segment_bytes: int = 1 << 20, revis
         rows = zip(ids, uris, payloads, originals)
         return pd.Series([page_records(i, u, p, o, date, segment_bytes) for i, u, p, o in rows], dtype=object)
 
-    text = [F.col(c).cast("string") for c in ("record_id", "uri")]
-    rows = marked.select(F.explode(records(*text, "payload", F.col("original").cast("string"))).alias("record"))
+    named = lambda page, place: F.concat(F.col(page).cast("string"), F.lit("."), F.col(place).cast("string"))
+    names = named("record_id", "place"), F.col("uri").cast("string"), "payload", named("original.record_id", "original.place")
+    rows = marked.select(F.explode(records(*names)).alias("record"))
     out = rows.select(F.col("record").cast("string")).write.option("lineSep", (BREAK * 2).decode())
     out.option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
@@ -182,8 +183,10 @@ def _payload(blocks: Column) -> Column:
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Responses and revisits of gzipped archives: record_id, record_type, uri, refers_to, payload.
+    """Responses and revisits of gzipped archives: record_id, record_type, uri, refers_to, payload, record, original.
 
+    ``record`` is the unique name of the record and ``original`` that of the one which a revisit refers to; their
+    first parts, up to a dot, are the ids of the pages, ``record_id`` and ``refers_to``.
     Segments are gathered by the record that they continue and joined in the order of their numbers.
     The payload is null for a revisit, whose payload is that of the record it refers to, and for a
     response whose segments are incomplete, don't add up to the stated length, or hold a broken message.
@@ -206,4 +209,13 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
         "record_id", F.lit("response").alias("record_type"), "uri", F.lit(None).cast("string").alias("refers_to"),
         F.when(complete, F.col("parts.block")).alias("blocks"),
     )
-    return whole.unionByName(joined).withColumn("payload", _payload(F.col("blocks"))).drop("blocks")
+    page = lambda name: F.substring_index(name, ".", 1)
+    return whole.unionByName(joined).select(
+        page("record_id").alias("record_id"),
+        "record_type",
+        "uri",
+        page("refers_to").alias("refers_to"),
+        _payload(F.col("blocks")).alias("payload"),
+        F.col("record_id").alias("record"),
+        F.col("refers_to").alias("original"),
+    )

@@ -29,6 +29,17 @@ def test_pages_come_back_whole(spark, tmp_path):
             assert (got[i].record_type, got[i].refers_to, bytes(got[i].payload)) == ("response", None, payload or b"")
 
 
+def test_rows_that_repeat_an_id_come_back_whole(spark, tmp_path):
+    rows = [(1, b"a" * 50_000), (1, b"b" * 50_000), (2, b"c" * 3000), (2, b"c" * 3000), (3, b"small"), (3, b"small")]
+    spark.createDataFrame(rows, "record_id bigint, payload binary").selectExpr("*", "'u' uri").repartition(3).write.parquet(f"{tmp_path}/p")
+    write_pages(spark.read.parquet(f"{tmp_path}/p"), f"{tmp_path}/a", segment_bytes=1000)
+    read = read_pages(spark, f"{tmp_path}/a").collect()
+    held = {r.record: bytes(r.payload) for r in read if r.record_type == "response"}
+    assert len({r.record for r in read}) == 6
+    assert sorted((int(r.record_id), held[r.original or r.record]) for r in read) == sorted(rows)
+    assert [(r.record_id, r.refers_to) for r in read if r.record_type == "revisit"] == [("2", "2")]
+
+
 def test_missing_or_wrong_segments_leave_no_payload(spark, tmp_path):
     cut = {n: page_records(n, "u", b"y" * 500, None, "2026-01-01T00:00:00Z", 200) for n in "12345"}
     del cut["1"][1], cut["2"][-1], cut["3"][0]
