@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexitally.operators.scoring import small_broadcast
+from lexitally.plans.workspace import checkpoint_root
+
 SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
@@ -130,8 +133,10 @@ def choose_cutoffs(measured: DataFrame, good: Column, stratum: str = "lang", mea
 
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang", measures: str = "measures", into: str = "kept") -> DataFrame:
     """Adds whether each document passes the base rules and the cutoffs proven for its stratum."""
-    own = cutoffs.select(F.col("stratum").alias("__stratum"), F.col("cutoffs").alias("__cutoffs"))
-    joined = measured.drop(into).join(own, F.col(stratum).eqNullSafe(F.col("__stratum")), "left")
+    checkpoint_root(measured.sparkSession)
+    own = cutoffs.select(F.col("stratum").alias("__stratum"), F.col("cutoffs").alias("__cutoffs")).checkpoint()
+    # Strata are often few and one of them large: sent to the documents, the cutoffs move no text.
+    joined = measured.drop(into).join(small_broadcast(own), F.col(stratum).eqNullSafe(F.col("__stratum")), "left")
     m = F.col(measures)
     exceeds = _exceeds(m, [F.col(f"__cutoffs.{s}") for s in SHARES])
     return joined.withColumn(into, ~base_failed(m) & ~F.coalesce(exceeds, F.lit(False))).drop("__stratum", "__cutoffs")
