@@ -31,6 +31,8 @@ END_OF_TEXT = "<|endoftext|>"
 GROUP_DOCUMENTS = 512
 #: Documents and tokens of one shard of the index, at which it is closed within a group.
 SHARD_DOCUMENTS, SHARD_TOKENS = 1024, 1 << 22
+#: Tokens that one task packs, about.
+PART_TOKENS = 1 << 22
 #: Length of the vectors that stand for documents when they are grouped, and how many of them are sampled.
 DIRECTIONS, SAMPLE = 64, 20_000
 #: The usual BM25 parameters: saturation of repeated terms and weight of the length.
@@ -77,23 +79,27 @@ def _id_type(rank_file: str) -> str:
     return "<u2" if encoding(rank_file).n_vocab <= 1 << 16 else "<u4"
 
 
-def document_frequencies(tokens: DataFrame, rank_file: str) -> np.ndarray:
-    """For each token id, the documents that hold it; one row per token of the vocabulary is gathered."""
+def document_frequencies(tokens: DataFrame, rank_file: str) -> tuple[np.ndarray, int]:
+    """For each token id, the documents that hold it, and the length of all documents together.
+
+    One row per token of the vocabulary is gathered.
+    """
     small, size = _id_type(rank_file), encoding(rank_file).n_vocab
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = np.zeros(size, np.int64)
+        found = np.zeros(size + 1, np.int64)  # the last place adds up the lengths
         for batch in batches:
             for ids in batch.ids:
-                seen = np.zeros(size, bool)
-                seen[np.frombuffer(ids, small)] = True
-                found += seen
+                ids, seen = np.frombuffer(ids, small), np.zeros(size, bool)
+                seen[ids] = True
+                found[:-1] += seen
+                found[-1] += len(ids)
         yield pd.DataFrame({"token": np.flatnonzero(found), "n": found[found > 0]})
 
     rows = tokens.select("ids").mapInPandas(count, "token int, n bigint").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(size, np.int64)
+    total = np.zeros(size + 1, np.int64)
     total[rows.token.to_numpy(int)] = rows.n
-    return total
+    return total[:-1], int(total[-1])
 
 
 @lru_cache(maxsize=1)
@@ -131,7 +137,7 @@ class Order:
         return min(int((first + draw * (last - first)) * parts / len(self.keys)), parts - 1)
 
 
-def bring_together(tokens: DataFrame, rank_file: str, idf: np.ndarray, count: int) -> DataFrame:
+def bring_together(tokens: DataFrame, rank_file: str, idf: np.ndarray, count: int, length: int) -> DataFrame:
     """Deals all stored documents anew, so that similar ones follow each other: doc_id, row, group, ids."""
     small = _id_type(rank_file)
     draw = F.pmod(F.xxhash64("row"), F.lit(1_000_000)) / 1e6
@@ -146,7 +152,7 @@ def bring_together(tokens: DataFrame, rank_file: str, idf: np.ndarray, count: in
         points = np.zeros((1, DIRECTIONS))
     # A group needs a few sampled documents; larger ones are searched in the order of their keys.
     order = Order.over(points, max(1, min(count // GROUP_DOCUMENTS, len(points) // 8)))
-    parts = max(1, min(int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // GROUP_DOCUMENTS))
+    parts = -(-length // PART_TOKENS)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -267,7 +273,7 @@ def pack(docs: DataFrame, rank_file: str, doc_id: str = "doc_id", text: str = "t
     document goes depends on the stored ids alone, so a repeated task gives the same sequences.
     """
     tokens = tokenize(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), rank_file)
-    frequency, small = document_frequencies(tokens, rank_file), _id_type(rank_file)
+    (frequency, length), small = document_frequencies(tokens, rank_file), _id_type(rank_file)
     count = max(int(frequency[0]), 1)  # every document has the closing id
     idf = np.log1p((count - frequency + 0.5) / (frequency + 0.5))
 
@@ -296,4 +302,4 @@ def pack(docs: DataFrame, rank_file: str, doc_id: str = "doc_id", text: str = "t
         windows.finish()
         yield packed()
 
-    return bring_together(tokens, rank_file, idf, count).mapInPandas(run, PIECES.format(id=tokens.schema["doc_id"].dataType.simpleString()))
+    return bring_together(tokens, rank_file, idf, count, max(length, 1)).mapInPandas(run, PIECES.format(id=tokens.schema["doc_id"].dataType.simpleString()))
