@@ -64,11 +64,13 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang", per_langu
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [ngrams.weigh(ngrams.counts(t.lower()), idf) for t in batch.text]
-            yield pd.DataFrame({"language": batch.language, "buckets": [a.astype(np.int32) for a, _ in found], "weights": [w.astype(np.float32) for _, w in found]})
+            packed = {"buckets": [a.astype("<u2").tobytes() for a, _ in found], "weights": [w.astype("<f4").tobytes() for _, w in found]}
+            yield pd.DataFrame({"language": batch.language, **packed})
 
-    sample = rows.where(draw < share).distinct().mapInPandas(features, "language string, buckets array<int>, weights array<float>").toPandas()
+    sample = rows.where(draw < share).distinct().mapInPandas(features, "language string, buckets binary, weights binary").toPandas()
     sample = sample.sort_values("language", kind="stable").reset_index(drop=True)
-    vectors = list(zip(sample.buckets, sample.weights))
+    # Packed bytes keep the sample small on the driver.
+    vectors = [(np.frombuffer(a, "<u2"), np.frombuffer(w, "<f4")) for a, w in zip(sample.buckets, sample.weights)]
     labels = sample.language.map({k: i for i, k in enumerate(languages)}).to_numpy(int)
     back = np.arange(len(labels)) % 5 == 4
     pick = lambda mask: ([vectors[i] for i in np.flatnonzero(mask)], labels[mask])
