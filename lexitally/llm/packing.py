@@ -90,9 +90,8 @@ def document_frequencies(tokens: DataFrame, rank_file: str) -> tuple[np.ndarray,
         found = np.zeros(size + 1, np.int64)  # the last place adds up the lengths
         for batch in batches:
             for ids in batch.ids:
-                ids, seen = np.frombuffer(ids, small), np.zeros(size, bool)
-                seen[ids] = True
-                found[:-1] += seen
+                ids = np.frombuffer(ids, small)
+                found[np.unique(ids)] += 1
                 found[-1] += len(ids)
         yield pd.DataFrame({"token": np.flatnonzero(found), "n": found[found > 0]})
 
@@ -120,6 +119,9 @@ class Order:
     centroids: np.ndarray
     keys: np.ndarray
 
+    def __post_init__(self) -> None:
+        self.squares = (self.centroids**2).sum(axis=1)
+
     @classmethod
     def over(cls, sketches: np.ndarray, groups: int) -> Order:
         order = cls(np.array(halve(sketches, groups)), np.empty(0))
@@ -128,7 +130,7 @@ class Order:
 
     def key(self, vector: np.ndarray) -> float:
         """The group with the nearest centroid, and as a fraction the place along one direction within it."""
-        group = ((self.centroids - vector) ** 2).sum(axis=1).argmin()
+        group = (self.squares - 2 * (self.centroids @ vector)).argmin()
         return float(group + 0.5 + np.arctan(vector[0]) / np.pi)
 
     def part(self, key: float, draw: float, parts: int) -> int:
