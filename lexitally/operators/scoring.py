@@ -51,7 +51,7 @@ def lookup_side(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df.hint("shuffle_hash")
 
 
-def _with_classes(rows: DataFrame, keys, classes: DataFrame, group=()) -> DataFrame:
+def with_classes(rows: DataFrame, keys, classes: DataFrame, group=()) -> DataFrame:
     """Every row beside every class (of its ``group``); should the classes be shuffled, a salt spreads the rows."""
     salts = F.sequence(F.lit(0), F.lit(BASE_SALTS - 1))
     salted = classes.withColumn("salt", F.explode(salts))
@@ -121,7 +121,7 @@ def sum_scores(docs: DataFrame, ids, tokenizer: Tokenizer, lookup: DataFrame, gr
     lengths = docs.select(*ids, F.size(tokenizer.kept(F.col("text"))).alias("length"))
     classes = lookup.where("term is null").drop("term")
     total = F.struct("label", (F.col("a") + F.col("length") * F.col("b")).alias("b"))
-    base = _with_classes(lengths, ids, classes, group).select(*ids, F.lit(1).cast("bigint").alias("tf"), F.array(total).alias("parts"))
+    base = with_classes(lengths, ids, classes, group).select(*ids, F.lit(1).cast("bigint").alias("tf"), F.array(total).alias("parts"))
     terms = lookup.where("term is not null").groupBy(*group, "term").agg(F.collect_list(F.struct("label", "b")).alias("parts"))
     met = doc_term_frequencies(docs, ids, tokenizer).join(terms.hint("shuffle_hash"), [*group, "term"])
     parts = base.unionByName(met.select(*base.columns)).repartition(*ids)
@@ -206,7 +206,7 @@ def token_likelihoods(model: NaiveBayesModel, docs: DataFrame, ids=("doc_id",))
     """ids, label, term, tf, seen, log_likelihood for every distinct document term and class."""
     ids = list(ids)
     rows = doc_term_frequencies(docs, ids, model.tokenizer)
-    dense = _with_classes(rows, [*ids, "term"], model.class_table().select("label", "log_tokens"))
+    dense = with_classes(rows, [*ids, "term"], model.class_table().select("label", "log_tokens"))
     counts = lookup_side(model.term_counts.select("label", "term", "n"))
     return dense.join(counts, ["label", "term"], "left").select(
         *ids,

@@ -26,13 +26,17 @@ from lexitally.operators import sketches as SK
 from lexitally.operators import scoring as S
 from lexitally.operators.information import informative_terms as informative
 from lexitally.operators.ranking import top_k_per_group
+from lexitally.operators.similarity import similar_classes as most_similar
 from lexitally.operators import tokens as TK
 from lexitally.plans import jobs as J
 from lexitally.plans import maintenance as M
 from lexitally.plans import versions
+from lexitally.plans.audit import suspicious_labels
 from lexitally.plans.backtest import backtest
 from lexitally.plans.crossval import cross_validate
 from lexitally.plans.model import NaiveBayesModel, fit, validate_records
+from lexitally.plans.resplit import resplit
+from lexitally.plans.triage import triage
 from lexitally.plans.workspace import checkpoint_root, run_dir
 from lexitally.sources import feed as FD
 from lexitally.sources import records as R
@@ -209,6 +213,12 @@ def _packed_files(spark: SparkSession, folder: str, out: str) -> str:
     return versions.publish(spark, out, lambda path: R.write_records(packed, path, "corpus", "sequencefile"))
 
 
+def resplit_corpus(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Divides the documents of both splits anew, so that no copy of a test document is left in training."""
+    found = resplit(documents(spark, folder), out or run_dir(spark, "resplit_corpus"))
+    return found.select("split", "doc_id", "label", "group_id", "group_size", "new_split")
+
+
 def sequencefile_scan(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Hands the packed corpus over as SequenceFiles and reads every part back as typed documents."""
     files = _packed_files(spark, folder, out or run_dir(spark, "sequencefile_scan"))
@@ -398,6 +408,11 @@ def backtest_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return backtest(train_docs(spark, folder).withColumn("day", utc_day(F.col("modification_time"))))
 
 
+def audit_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Training documents that a model of all the others would file under another class."""
+    return suspicious_labels(train_docs(spark, folder))
+
+
 # ---- corpus reports ---------------------------------------------------------------------------
 
 
@@ -494,6 +509,19 @@ def train_tree_feed_classify(spark: SparkSession, folder: str) -> DataFrame:
     return S.predict(S.class_scores(model, targets), ["doc_id"]).select("doc_id", "predicted", "score")
 
 
+def triage_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Files the unlabelled feed documents that are predicted with confidence and queues the others for review."""
+    current = FD.current_versions(feed(spark, folder))
+    docs = FD.labelled(current).unionByName(FD.unlabelled(current))
+    return triage(trained_model(spark, folder), docs, out or run_dir(spark, "triage_feed"))
+
+
+def similar_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """For each class of the tree and the labelled feed, the class closest to it in wording."""
+    fed = FD.labelled(FD.current_versions(feed(spark, folder))).select("label", "text")
+    return most_similar(train_docs(spark, folder).select("label", "text").unionByName(fed))
+
+
 # ---- approximate statistics and near duplicates ------------------------------------------------
 
 
