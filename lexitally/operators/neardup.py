@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import Tokenizer
+from lexitally.plans.workspace import run_dir
+
+TERM_SETS_SCHEMA = "doc_key string, s array<string>, set_key string"
 
 
 def term_sets(docs: DataFrame, min_terms: int = 5, tokenizer: Tokenizer = Tokenizer()) -> DataFrame:
@@ -48,7 +51,10 @@ def near_duplicate_pairs(
     docs: DataFrame, threshold: float = 0.8, bands: int = 10, rows: int = 5, min_terms: int = 5, tokenizer: Tokenizer = Tokenizer()
 ) -> DataFrame:
     """doc_a, doc_b, jaccard for pairs at or above ``threshold`` (doc_a < doc_b in binary order)."""
-    sets = term_sets(docs, min_terms, tokenizer)
+    # Stored by column, so the joins of members below read two short keys and tokenise nothing again.
+    stored = run_dir(docs.sparkSession, "term-sets")
+    term_sets(docs, min_terms, tokenizer).write.parquet(stored)
+    sets = docs.sparkSession.read.schema(TERM_SETS_SCHEMA).parquet(stored)
     reps = sets.groupBy("set_key").agg(F.min("doc_key").alias("rep"), F.first("s").alias("s"))
     reps = reps.checkpoint(eager=True)
     signed = reps.select("set_key", _minhash(F.col("s"), bands * rows).alias("mins"))
