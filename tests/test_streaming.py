@@ -14,11 +14,17 @@ from lexitally.sources import feed as FD
 from lexitally.sources import tree
 from lexitally.streaming import feed as SF
 from lexitally.streaming import tree as ST
-from lexitally.streaming.log import run_to_end, stream_files
+from lexitally.streaming.log import BatchLog, combined, latest, run_to_end, stream_files
 
 LISTING = "path string, modification_time timestamp, length bigint, content binary"
 
 
+@pytest.fixture(autouse=True)
+def merge_often(monkeypatch):
+    """Every restart below also crosses merges of the logs."""
+    monkeypatch.setattr(BatchLog, "every", 2)
+
+
 def split_into_files(df, folder, parts):
     """Writes the rows as ``parts`` files named in arrival order."""
     ordered = df.withColumn("_i", F.monotonically_increasing_id())
@@ -137,3 +143,28 @@ def test_predictions_of_a_running_stream_keep_their_model(spark, folder, scratch
     fit(spark.createDataFrame([("other", "word")], "label string, text string")).save(path)
     run_to_end(stream_files(spark, folder, LISTING, glob="corpus_files.parquet"), sink, f"{scratch}/checkpoint")
     assert rows_of(sink.result(spark)) == want
+
+
+def test_merged_log_reads_few_parts_and_equals_all_batches(spark, scratch):
+    summed = BatchLog(f"{scratch}/sum", "k string, n bigint", combined(["k"], n=F.sum))
+    newest = BatchLog(f"{scratch}/new", "k string, n bigint", latest(["k"], ["n"]))
+    assert summed.read(spark).count() == 0
+    batches = [[("a", i), (None, 1)] if i % 3 else [("b", i)] for i in range(7)]
+    for i, rows in enumerate(batches):
+        for log in (summed, newest):
+            log.write(spark.createDataFrame(rows, log.schema), i)
+    assert summed.parts(spark) == [(0, 3), (4, 5), (6, 6)]
+    assert rows_of(summed.read(spark)) == rows_of(spark.createDataFrame([("a", 12, 5), ("b", 9, 6), (None, 4, 5)], "k string, n bigint, b int"))
+    assert rows_of(newest.read(spark)) == rows_of(spark.createDataFrame([("a", 5, 5), ("b", 6, 6), (None, 1, 5)], "k string, n bigint, b int"))
+
+
+def test_replayed_or_interrupted_merge_changes_nothing(spark, scratch):
+    log = BatchLog(f"{scratch}/log", "k string, n bigint", combined(["k"], n=F.sum))
+    for i in (0, 1, 2, 3, 3):
+        log.write(spark.createDataFrame([("a", 10**i)], log.schema), i)
+    assert log.parts(spark) == [(0, 3)]
+    assert [tuple(r) for r in log.read(spark).collect()] == [("a", 1111, 3)]
+    # A merge that was cut off leaves no mark of success.
+    os.rename(f"{scratch}/log/_merged/0-3/_SUCCESS", f"{scratch}/mark")
+    assert log.parts(spark) == [(0, 1), (2, 3)]
+    assert [tuple(r) for r in log.read(spark).collect()] == [("a", 1111, 3)]
