@@ -87,7 +87,9 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = 4000, unlabelled:
     """Learns from ``docs`` (doc_id, text and metadata) and ``labels`` (doc_id, good: boolean).
 
     About ``labelled`` and ``unlabelled`` documents are sampled by a hash of their id for the classifiers;
-    n-gram statistics cover all documents. Null labels count as none.
+    n-gram statistics cover all documents. Null labels count as none, and a document with contradicting labels
+    isn't good. Each row that repeats an id counts as a document of its own. Null and empty texts have no n-grams:
+    such documents are told apart by their metadata.
     """
     docs = docs.select("doc_id", "text", *METADATA)
     labels = labels.where("good is not null and doc_id is not null").select("doc_id", F.col("good").cast("int").alias("good"))
@@ -95,7 +97,7 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = 4000, unlabelled:
     share = labelled / max(labels.count(), 1), unlabelled / max(docs.count(), 1)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
     # At most about the larger of the two sample sizes.
-    drawn = labels.where(draw < max(share)).dropDuplicates(["doc_id"])
+    drawn = labels.where(draw < max(share)).groupBy("doc_id").agg(F.min("good").alias("good"))
     sample = docs.where(draw < max(share)).join(F.broadcast(drawn), "doc_id", "left")
     sample = sample.where(F.when(F.col("good").isNull(), draw < share[1]).otherwise(draw < share[0]))
 

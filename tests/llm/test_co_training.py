@@ -33,6 +33,8 @@ def test_odd_rows_and_missing_labels(odd_docs):
     labels = odd_docs.select("doc_id", (F.col("doc_id") % 2 == 0).alias("good"))
     got = odd_docs.select(train(odd_docs, labels).column().alias("p")).toPandas().p
     assert all(0 <= p["both"] <= 1 for p in got)
+    contradicted = labels.union(labels.select("doc_id", (~F.col("good")).alias("good")))
+    assert train(odd_docs, contradicted).text is None  # none is good, so there is nothing to tell apart
     none = train(odd_docs, labels.where("false"))
     assert odd_docs.select(none.column()["both"].alias("p")).where("p is null").count() == odd_docs.count()
     assert train(odd_docs.where("false"), labels).text is None
