@@ -49,6 +49,7 @@ def cross_validate(train_docs: DataFrame, folds: int = 5, tokenizer: Tokenizer =
         docs.select("fold", "label", F.explode(tokenizer.kept(F.col("text"))).alias("term"))
         .groupBy("fold", "label", "term")
         .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+        .checkpoint()
     )
     fold_tokens = fold_terms.groupBy("fold", "label").agg(F.sum("n").cast("bigint").alias("t"))
 
