@@ -1,17 +1,21 @@
 """Replaying a training corpus: each day's documents are classified by a model of all earlier days.
 
 Counts are taken once per day. Running sums over the days give every day's model, kept only for terms that
-occur in that day's documents, and all days are scored in one join keyed by (day, term).
+occur in that day's documents. Days are scored together, in a join keyed by (day, term), as far as their models
+fit a broadcast.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import Tokenizer
-from lexitally.operators.scoring import predict, sum_scores
+from lexitally.operators import scoring as S
 from lexitally.plans.crossval import grouped_lookup
+from lexitally.plans.workspace import run_dir
 
 
 def _before(daily: DataFrame, keys: list[str], value: str, days: DataFrame) -> DataFrame:
@@ -24,6 +28,37 @@ def _before(daily: DataFrame, keys: list[str], value: str, days: DataFrame) -> D
     )
 
 
+def _ranges(lookup: DataFrame) -> list[tuple]:
+    """First and last day of successive ranges whose models fit a broadcast together; a larger day is alone."""
+    labels = lookup.select("label").distinct().count()
+    term = (80 + 8 * min(labels, S.CLASSES_PER_ROW)) * -(-labels // S.CLASSES_PER_ROW)
+    ranges, size = [], 0
+    for day, terms in lookup.groupBy("day").agg(F.count_distinct("term")).orderBy("day").collect():
+        size += terms * term
+        if ranges and size <= S.BROADCAST_BYTES:
+            ranges[-1] = (ranges[-1][0], day)
+        else:
+            ranges.append((day, day))
+            size = terms * term
+    return ranges
+
+
+def _count_right(docs: DataFrame, lookup: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """day, correct: the documents of each day whose class is found by that day's model."""
+    ids = ["day", "doc_id", "actual"]
+    ranges = _ranges(lookup)
+    if len(ranges) > 1:  # stored by day, so that each range reads its own documents only
+        stored = run_dir(docs.sparkSession, "days")
+        docs.write.partitionBy("day").parquet(stored)
+        docs = docs.sparkSession.read.schema(docs.schema).parquet(stored)
+    counts = []
+    for first, last in ranges:
+        within = F.col("day").between(F.lit(first), F.lit(last))
+        found = S.predict(S.sum_scores(docs.where(within), ids, tokenizer, lookup.where(within), group=["day"]), ids)
+        counts.append(found.where("predicted = actual").groupBy("day").agg(F.count(F.lit(1)).alias("correct")).checkpoint())
+    return reduce(DataFrame.unionByName, counts, docs.sparkSession.createDataFrame([], "day date, correct bigint"))
+
+
 def backtest(train_docs: DataFrame, tokenizer: Tokenizer = Tokenizer()) -> DataFrame:
     """day, train_docs, n_test, correct, accuracy for each ``day`` of the documents but the first.
 
@@ -49,9 +84,7 @@ def backtest(train_docs: DataFrame, tokenizer: Tokenizer = Tokenizer()) -> DataF
     terms = _before(day_terms, ["label", "term"], "n", met)
     lookup = grouped_lookup(classes, terms, "day").checkpoint()
 
-    ids = ["day", "doc_id", "actual"]
-    found = predict(sum_scores(docs, ids, tokenizer, lookup, group=["day"]), ids)
-    right = found.where("predicted = actual").groupBy("day").agg(F.count(F.lit(1)).alias("correct"))
+    right = _count_right(docs, lookup, tokenizer)
     earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)  # one row a day
     days = sizes.withColumn("train_docs", F.sum("n_test").over(earlier)).where("train_docs is not null")
     correct = F.coalesce("correct", F.lit(0)).cast("bigint")
