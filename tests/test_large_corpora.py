@@ -8,6 +8,7 @@ import pytest
 
 from helpers import rows_of
 from lexitally.operators import scoring as S
+from lexitally.plans import catalog
 from lexitally.plans.audit import suspicious_labels
 from lexitally.plans.backtest import backtest
 from lexitally.plans.model import fit
@@ -84,3 +85,17 @@ def test_no_file_index_on_the_driver(spark, scratch):
     root = f"file:{scratch}/t/"
     kept = ["7", "_a=b/5.txt", "a/1.txt", "a/b c/2.txt"]
     assert rows_of(found.select("path", "length", "content")) == [(root + n, len(n), n.encode()) for n in kept]
+
+
+def test_a_large_row_group_is_dealt_to_many_tasks(spark, scratch, monkeypatch):
+    rows = [(f"file:/t/train/c/{i}.txt", f"{i} made up {i * i}".encode()) for i in range(4000)]
+    spark.createDataFrame(rows, "path string, content binary").coalesce(1).write.parquet(f"{scratch}/corpus_files.parquet")
+    monkeypatch.setattr(catalog, "TASK_ROWS", 500, raising=False)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        found = catalog.listing(spark, scratch).select("path")
+        held = [n for n in found.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect() if n]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sum(held) == 4000 and max(held) < 1000
