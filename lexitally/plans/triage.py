@@ -44,7 +44,7 @@ def triage(model: NaiveBayesModel, docs: DataFrame, out: str, percent: int = 99)
     known = S.small_broadcast(model.doc_counts.select(F.col("label").alias("actual")))
     wanted = docs.where("actual is null").unionByName(docs.join(known, "actual", "left_semi"))
     ids = ["doc_id", "actual"]
-    scored = S.score_margin(S.class_scores(model, wanted, ids, laplace_vocabulary=terms), ids)
+    scored = S.score_margin(S.class_scores(model, wanted, ids, laplace_vocabulary=terms, best=2), ids)
     judged = scored.select(*ids, "predicted", F.round("margin", 6).alias("margin")).checkpoint()
 
     limit = least_margin(judged.where("actual is not null").select("margin", (F.col("predicted") == F.col("actual")).alias("right")), percent)

@@ -99,3 +99,12 @@ def test_a_large_row_group_is_dealt_to_many_tasks(spark, scratch, monkeypatch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sum(held) == 4000 and max(held) < 1000
+
+
+def test_the_best_classes_are_those_of_all_scores(model, docs):
+    every = S.class_scores(model, docs)
+    for best in (1, 2):
+        few = S.class_scores(model, docs, best=best)
+        assert few.count() <= 3 * 3 * best  # three documents, and three rows of weights for 70 classes
+        assert rows_of(S.predict(few)) == rows_of(S.predict(every))
+    assert rows_of(S.top_two(few)) == rows_of(S.top_two(every))
