@@ -8,6 +8,7 @@ import pytest
 
 from helpers import rows_of
 from lexitally.operators import scoring as S
+from lexitally.operators.neardup import near_duplicate_pairs
 from lexitally.plans import catalog
 from lexitally.plans.audit import suspicious_labels
 from lexitally.plans.backtest import backtest
@@ -108,3 +109,14 @@ def test_the_best_classes_are_those_of_all_scores(model, docs):
         assert few.count() <= 3 * 3 * best  # three documents, and three rows of weights for 70 classes
         assert rows_of(S.predict(few)) == rows_of(S.predict(every))
     assert rows_of(S.top_two(few)) == rows_of(S.top_two(every))
+
+
+def test_near_duplicates_fetch_only_the_term_sets_of_likely_pairs(spark, monkeypatch):
+    words = [f"w{a}{b}" for a in "abcdefghij" for b in "abcdefghij"]
+    texts = [" ".join(words), " ".join(words[:95]), " ".join(words), " ".join(w + "x" for w in words), " ".join(words[:50])]
+    docs = spark.createDataFrame([("train", str(i), t) for i, t in enumerate(texts)], "split string, doc_id string, text string")
+    kept, checkpoint = [], type(docs).checkpoint
+    monkeypatch.setattr(type(docs), "checkpoint", lambda df, *args, **named: kept.append(df.columns) or checkpoint(df, *args, **named))
+    found = near_duplicate_pairs(docs)
+    assert kept and not any("s" in columns for columns in kept)
+    assert rows_of(found) == [("train/0", "train/1", 0.95), ("train/0", "train/2", 1.0), ("train/1", "train/2", 0.95)]
