@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ END_OF_TEXT = "<|endoftext|>"
 GROUP_DOCUMENTS = 512
 #: Documents and tokens of one shard of the index, at which it is closed within a group.
 SHARD_DOCUMENTS, SHARD_TOKENS = 1024, 1 << 22
+#: Documents whose ids a task hands on together when it tokenises.
+HANDED_ON = 1000
 #: Tokens that one task packs, about.
 PART_TOKENS = 1 << 22
 #: Length of the vectors that stand for documents when they are grouped, and how many of them are sampled.
@@ -63,15 +66,15 @@ def tokenize(docs: DataFrame, rank_file: str) -> DataFrame:
     """
     small = _id_type(rank_file)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            ids = [token_ids(t, rank_file).astype(small).tobytes() for t in batch.text]
-            yield pd.DataFrame({"doc_id": batch.doc_id, "row": np.arange(row, row + len(batch)), "ids": ids})
-            row += len(batch)
+        for part in (batch.slice(i, HANDED_ON) for batch in batches for i in range(0, len(batch), HANDED_ON)):
+            ids = [token_ids(t.as_py(), rank_file).astype(small).tobytes() for t in part["text"]]
+            yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "row": np.arange(row, row + len(part)), "ids": pa.array(ids, pa.binary())})
+            row += len(part)
 
     path = run_dir(docs.sparkSession, "token-ids")
-    docs.mapInPandas(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row bigint, ids binary").write.parquet(path)
+    docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row bigint, ids binary").write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -79,6 +82,11 @@ def _id_type(rank_file: str) -> str:
     return "<u2" if encoding(rank_file).n_vocab <= 1 << 16 else "<u4"
 
 
+def _arrays(ids: pa.Array, small: str) -> Iterator[np.ndarray]:
+    """The ids of each document where they lie in the batch, without a copy."""
+    return (np.frombuffer(document.as_buffer(), small) for document in ids)
+
+
 def document_frequencies(tokens: DataFrame, rank_file: str) -> tuple[np.ndarray, int]:
     """For each token id, the documents that hold it, and the length of all documents together.
 
@@ -86,16 +94,15 @@ def document_frequencies(tokens: DataFrame, rank_file: str) -> tuple[np.ndarray,
     """
     small, size = _id_type(rank_file), encoding(rank_file).n_vocab
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(size + 1, np.int64)  # the last place adds up the lengths
         for batch in batches:
-            for ids in batch.ids:
-                ids = np.frombuffer(ids, small)
+            for ids in _arrays(batch["ids"], small):
                 found[np.unique(ids)] += 1
                 found[-1] += len(ids)
-        yield pd.DataFrame({"token": np.flatnonzero(found), "n": found[found > 0]})
+        yield pa.RecordBatch.from_pydict({"token": np.flatnonzero(found).astype(np.int32), "n": found[found > 0]})
 
-    rows = tokens.select("ids").mapInPandas(count, "token int, n bigint").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+    rows = tokens.select("ids").mapInArrow(count, "token int, n bigint").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
     total = np.zeros(size + 1, np.int64)
     total[rows.token.to_numpy(int)] = rows.n
     return total[:-1], int(total[-1])
@@ -103,7 +110,10 @@ def document_frequencies(tokens: DataFrame, rank_file: str) -> tuple[np.ndarray,
 
 @lru_cache(maxsize=1)
 def _directions(terms: int) -> np.ndarray:
-    return np.random.default_rng(0).normal(size=(terms, DIRECTIONS)).astype(np.float32)
+    drawn, found = np.random.default_rng(0), np.empty((terms, DIRECTIONS), np.float32)
+    for start in range(0, terms, 4096):  # all at once, the draws would take three times the memory of the result
+        found[start : start + 4096] = drawn.normal(size=found[start : start + 4096].shape)
+    return found
 
 
 def sketch(ids: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -156,13 +166,14 @@ def bring_together(tokens: DataFrame, rank_file: str, idf: np.ndarray, count: in
     order = Order.over(points, max(1, min(count // GROUP_DOCUMENTS, len(points) // 8)))
     parts = -(-length // PART_TOKENS)
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keys = [order.key(sketch(np.frombuffer(b, small), idf)) for b in batch.ids]
-            yield batch.assign(key=keys, part=[order.part(k, d, parts) for k, d in zip(keys, batch.draw)]).drop(columns="draw")
+    @F.arrow_udf("struct<key: double, part: int>")
+    def place(ids: pa.Array, draws: pa.Array) -> pa.Array:
+        keys = [order.key(sketch(document, idf)) for document in _arrays(ids, small)]
+        found = [order.part(key, at, parts) for key, at in zip(keys, draws.to_numpy())]
+        return pa.StructArray.from_arrays([pa.array(keys, pa.float64()), pa.array(found, pa.int32())], ["key", "part"])
 
-    kind = tokens.schema["doc_id"].dataType.simpleString()
-    placed = tokens.withColumn("draw", draw).mapInPandas(place, f"doc_id {kind}, row bigint, ids binary, key double, part int")
+    # Only the places come back from Python; the ids themselves stay in Spark.
+    placed = tokens.withColumn("place", place("ids", draw)).select("*", "place.*")
     dealt = placed.repartitionById(parts, F.col("part")).sortWithinPartitions("key", "row")
     return dealt.select("doc_id", "row", F.floor("key").alias("group"), "ids")
 

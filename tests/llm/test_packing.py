@@ -55,6 +55,12 @@ def test_equal_documents_are_dealt_evenly():
     assert np.bincount([order.part(key, d, 10) for d in np.arange(1000) / 1000]).tolist() == [100] * 10
 
 
+def test_ids_stay_in_spark_while_documents_are_dealt(odd_docs):
+    plan = pack(odd_docs, RANKS)._jdf.queryExecution().executedPlan().toString()
+    dealing = plan[plan.index("Exchange") :]  # what happens before the shuffle follows it in the plan
+    assert dealing.count("ArrowEvalPython") == 1 and "MapInPandas" not in dealing and "MapInArrow" not in dealing
+
+
 def test_scores_equal_the_formula():
     docs = [np.array([1, 1, 2, 0]), np.array([2, 3, 0]), np.array([4, 0])]
     idf = np.array([0.1, 1.0, 2.0, 3.0, 4.0])
