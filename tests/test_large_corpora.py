@@ -7,6 +7,7 @@ import re
 import pytest
 
 from helpers import rows_of
+from lexitally.functions.text import Tokenizer
 from lexitally.operators import scoring as S
 from lexitally.operators.neardup import near_duplicate_pairs
 from lexitally.plans import catalog
@@ -102,6 +103,16 @@ def test_a_large_row_group_is_dealt_to_many_tasks(spark, scratch, monkeypatch):
     assert sum(held) == 4000 and max(held) < 1000
 
 
+def test_terms_are_counted_where_the_test_document_lies(spark, scratch):
+    rows = [(f"file:/t/{split}/c/{i}.txt", f"x y{'y' * i} x".encode()) for split in ("train", "test") for i in range(3)]
+    files = spark.createDataFrame(rows, "path string, content binary")
+    files = files.selectExpr("path", "timestamp '2024-05-01' AS modification_time", "octet_length(content) + 0L AS length", "content")
+    files.coalesce(1).write.parquet(f"{scratch}/corpus_files.parquet")
+    found = S.doc_term_frequencies(catalog.test_docs(spark, scratch), ["doc_id"], Tokenizer())
+    assert not re.search(r"hashpartitioning\(doc_id#\d+, term", plan_text(found))
+    assert rows_of(found) == sorted([(f"c/{i}.txt", t, n) for i in range(3) for t, n in (("x", 2), ("y" * (i + 1), 1))], key=repr)
+
+
 def test_the_best_classes_are_those_of_all_scores(model, docs):
     every = S.class_scores(model, docs)
     for best in (1, 2):
